@@ -1,0 +1,24 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is ever broadcast. The product and store catalogs keep
+# their size as the fact grows (thousands to tens of thousands of rows); anything larger
+# is joined by shuffle.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Return ``dim`` marked for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs ``limit(max_rows + 1).count()``, which stops reading once the bound is
+    passed, so it costs at most ``max_rows`` rows however big the input is. Beyond the
+    bound the frame is returned unmarked and Spark plans a shuffle join (adaptive
+    execution may still broadcast it if its measured size is small).
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
