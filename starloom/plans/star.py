@@ -3,9 +3,11 @@
 ``Star`` assembles the cleaned tables from the raw sources (or from an already written
 warehouse) and offers the joins every report shares. Join strategy:
 
-* The product and store catalogs keep their size as the fact grows; they are broadcast
-  after a row-count check (``operators.joins.broadcast_if_small``), so joining them
-  never moves the fact.
+* The product and store catalogs keep their size as the fact grows. Joins to them carry
+  no broadcast hint: Spark broadcasts a side only when its estimated size (from file
+  statistics, and again from measured shuffle sizes under adaptive execution) is below
+  ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle join above it.
+  A cleaned catalog is never larger than its source file, so the estimate is a bound.
 * Sale times, customers and cards grow with the fact. They are joined by shuffle, and
   reports aggregate the fact to the join key *before* the join (``sales_by_sale``): the
   partial aggregation runs before the shuffle, so a sale id or customer holding a third
@@ -22,7 +24,6 @@ from pyspark.sql import functions as F
 
 from starloom.functions.business import line_sales
 from starloom.operators.integrity import drop_orphans, null_orphan_keys
-from starloom.operators.joins import broadcast_if_small
 from starloom.plans import loads, stores
 from starloom.sources.tables import Sources
 
@@ -130,13 +131,15 @@ class Star:
 
     # -- shared joins ------------------------------------------------------------------
 
-    @cached_property
+    @property
     def small_products(self) -> DataFrame:
-        return broadcast_if_small(self.products)
+        """The product catalog as a join side (broadcast by Spark's size threshold)."""
+        return self.products
 
-    @cached_property
+    @property
     def small_stores(self) -> DataFrame:
-        return broadcast_if_small(self.stores)
+        """The store catalog as a join side (broadcast by Spark's size threshold)."""
+        return self.stores
 
     def priced_lines(self, product_cols: Sequence[str] = (), fact: DataFrame | None = None) -> DataFrame:
         """Fact lines joined to every product row of their code, with ``line_sales``.

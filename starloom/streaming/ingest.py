@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.business import line_sales, round_money
-from starloom.operators.joins import broadcast_if_small
 from starloom.plans import loads
 
 
@@ -65,13 +64,13 @@ def running_sales_by_month(
 ) -> StreamingQuery:
     """Keep monthly sales totals current as order lines arrive.
 
-    Each line is priced against the (fixed, size-checked, broadcast) product catalog and
-    counted once per matching sale-time row. The aggregation state lives in the
+    Each line is priced against the fixed product catalog (broadcast by Spark's size
+    threshold) and counted once per matching sale-time row. The aggregation state lives in the
     checkpoint; every micro-batch rewrites the complete, small result table, which is
     idempotent if a batch is replayed after a restart.
     """
     orders = loads.load_orders(raw_orders_stream)
-    prods = broadcast_if_small(products.select("product_code", "product_price"))
+    prods = products.select("product_code", "product_price")
     months = dates.select("date_uuid", "month")
     priced = orders.join(prods, "product_code").withColumn(
         "line_sales", line_sales(F.col("product_quantity"), F.col("product_price"))
