@@ -169,21 +169,20 @@ def next_event_gap(
 
 
 def attach_grand_total(df: DataFrame, measure: str, name: str = "grand_total") -> DataFrame:
-    """Put the grand total of ``measure`` on every row.
+    """Put the grand total of ``measure`` on every row (an uncorrelated scalar subquery).
 
-    The total is a global aggregate, so it has exactly one row; it is broadcast and joined
-    on a constant key, which keeps ``df`` where it is (no shuffle, no single-partition window).
+    Meant for an aggregated frame whose size is bounded by its grouping keys (for
+    example one row per store type): the total is a window over all rows, which runs
+    in one task.
     """
-    total = df.agg(F.sum(F.col(measure)).alias(name)).withColumn("_one", F.lit(1))
-    return (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .drop("_one")
-    )
+    return df.withColumn(name, F.sum(F.col(measure)).over(Window.partitionBy()))
 
 
 def percent_of_total(df: DataFrame, measure: str, name: str = "percent_of_total") -> DataFrame:
-    """Share of each row's ``measure`` in the grand total, in percent (NULL for a zero total)."""
+    """Share of each row's ``measure`` in the grand total, in percent (NULL for a zero total).
+
+    For aggregated frames, like ``attach_grand_total``.
+    """
     with_total = attach_grand_total(df, measure, "_grand_total")
     return with_total.withColumn(
         name, F.try_divide(F.col(measure) * 100, F.col("_grand_total"))

@@ -102,15 +102,10 @@ def store_count(log: DataFrame) -> int:
 def promised_store_records(log: DataFrame) -> DataFrame:
     """Latest usable record of each store number in ``0 .. n-1``, ``n`` from the count call.
 
-    ``n`` is a single number; the filter joins the one-row count frame by broadcast.
+    ``n`` is one number, read first; the range then filters the records directly.
     """
-    n = store_count_response(log).withColumn("_one", F.lit(1))
-    records = latest_store_records(log).withColumn("_one", F.lit(1))
-    return (
-        records.join(F.broadcast(n), "_one")
-        .where((F.col("store_number") >= 0) & (F.col("store_number") < F.col("number_stores")))
-        .drop("_one", "number_stores")
-    )
+    n = store_count(log)
+    return latest_store_records(log).where(F.col("store_number").between(0, n - 1))
 
 
 def store_fetch_completeness(spark: SparkSession, log: DataFrame) -> DataFrame:

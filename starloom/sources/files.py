@@ -85,7 +85,7 @@ def parse_sale_time_documents(documents: DataFrame, layout: str = "records") ->
         return rows.select(
             "source_file",
             "row_id",
-            *[F.col("m").getItem(c).getItem(F.col("row_id")).alias(c) for c in SALE_TIME_FIELDS],
+            *[F.col("m")[c][F.col("row_id")].alias(c) for c in SALE_TIME_FIELDS],
         )
     raise ValueError(f"unknown layout {layout!r}")
 
