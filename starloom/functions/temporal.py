@@ -17,8 +17,10 @@ DATE_FORMATS: tuple[str, ...] = (
     "yyyy-M-d H:m:s",
 )
 
-# A plain number as text: optional sign, digits with at most one point, optional exponent.
-NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Characters a plain number may be written with (surrounding white space included). Text
+# made only of these is handed to the numeric cast, which rejects malformed numbers; this
+# keeps words the cast would otherwise accept, such as NaN, Infinity or 1d, out.
+NUMBER_CHARACTERS = "0123456789+-.eE \t\n\r\f\x0b"
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -54,18 +56,16 @@ def parse_date_part(c: Column) -> Column:
     The number is rounded half to even; text that is not a number, and 0, give NULL.
     There is no range check.
     """
-    number = F.when(c.rlike(NUMBER_PATTERN), c).try_cast("double")
-    whole = F.bround(number, 0).try_cast("bigint")
+    numeric_text = F.translate(c, NUMBER_CHARACTERS, "") == ""
+    whole = F.bround(F.when(numeric_text, c).try_cast("double"), 0).try_cast("bigint")
     return F.when(whole != 0, whole.cast("string"))
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
-    """Date of integer-text parts, NULL unless they form a valid calendar date."""
-    text = F.concat_ws("-", F.lpad(year, 4, "0"), month, day)
-    return F.when(
-        year.cast("int").between(1, 9999),
-        F.try_to_date(text, "yyyy-M-d"),
-    )
+    """Date of integer-text parts, NULL unless they form a valid calendar date (years 1-9999)."""
+    y, m, d = (part.try_cast("int") for part in (year, month, day))
+    month_start = F.when(y.between(1, 9999) & m.between(1, 12), F.make_date(y, m, F.lit(1)))
+    return F.when(d.between(1, F.dayofmonth(F.last_day(month_start))), F.make_date(y, m, d))
 
 
 def int_div(a: Column, b) -> Column:

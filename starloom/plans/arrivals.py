@@ -48,8 +48,12 @@ def late_sale_records(dates: DataFrame, allowed_days: int = 90) -> DataFrame:
         "source_file", "row_id", "date_uuid",
         calendar_date(F.col("year"), F.col("month"), F.col("day")).alias("sale_date"),
         delivery_batch(F.col("source_file")).alias("batch"),
-    ).where(F.col("sale_date").isNotNull() & F.col("batch").isNotNull())
-    per_batch = recs.groupBy("batch").agg(F.max("sale_date").alias("batch_max"))
+    )
+    # Records without a valid date or batch drop out by themselves: max() ignores NULL
+    # and NULL never passes the join or the lateness test.
+    per_batch = recs.where(F.col("batch").isNotNull()).groupBy("batch").agg(
+        F.max("sale_date").alias("batch_max")
+    )
     prior = max_before_batch(per_batch, "batch", "batch_max", "prior_max")
     lateness = F.datediff(F.col("prior_max"), F.col("sale_date"))
     return (

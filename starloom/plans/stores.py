@@ -102,10 +102,12 @@ def store_count(log: DataFrame) -> int:
 def promised_store_records(log: DataFrame) -> DataFrame:
     """Latest usable record of each store number in ``0 .. n-1``, ``n`` from the count call.
 
-    ``n`` is one number, read first; the range then filters the records directly.
+    ``n`` enters as an uncorrelated scalar subquery: Spark computes the one number first
+    and filters the records with it, with no join.
     """
-    n = store_count(log)
-    return latest_store_records(log).where(F.col("store_number").between(0, n - 1))
+    n = store_count_response(log).select("number_stores").scalar()
+    number = F.col("store_number")
+    return latest_store_records(log).where((number >= 0) & (number < n))
 
 
 def store_fetch_completeness(spark: SparkSession, log: DataFrame) -> DataFrame:

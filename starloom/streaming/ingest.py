@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.business import line_sales, round_money
 from starloom.plans import loads
+from starloom.sources.warehouse import Warehouse
+
+MONTHLY_TOTALS = "monthly_totals"
 
 
 def _start(writer, trigger: dict, checkpoint: str) -> StreamingQuery:
@@ -65,9 +68,10 @@ def running_sales_by_month(
     """Keep monthly sales totals current as order lines arrive.
 
     Each line is priced against the fixed product catalog (broadcast by Spark's size
-    threshold) and counted once per matching sale-time row. The aggregation state lives in the
-    checkpoint; every micro-batch rewrites the complete, small result table, which is
-    idempotent if a batch is replayed after a restart.
+    threshold) and counted once per matching sale-time row. The aggregation state lives in
+    the checkpoint. Every micro-batch publishes the complete, small result table as a new
+    committed version (``sources.warehouse``), so readers never see a half-written table
+    and a batch replayed after a restart publishes the same totals again.
     """
     orders = loads.load_orders(raw_orders_stream)
     prods = products.select("product_code", "product_price")
@@ -77,15 +81,18 @@ def running_sales_by_month(
     )
     totals = priced.join(months, "date_uuid").groupBy("month").agg(F.sum("line_sales").alias("sales"))
 
+    totals_table = Warehouse(raw_orders_stream.sparkSession, sink_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("month", F.col("sales")).write.mode("overwrite").parquet(sink_path)
+        totals_table.write(MONTHLY_TOTALS, batch.select("month", "sales"), build_id=str(batch_id))
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(writer, trigger or {"availableNow": True}, checkpoint_path)
 
 
 def read_monthly_totals(spark: SparkSession, sink_path: str) -> DataFrame:
-    return spark.read.parquet(sink_path).select(
+    """The latest published monthly totals, rounded for reporting."""
+    return Warehouse(spark, sink_path).read(MONTHLY_TOTALS).select(
         "month", round_money(F.col("sales")).alias("total_sales")
     )
 
