@@ -81,13 +81,13 @@ def build_star(
         step(name, lambda name=name: conform_table(star.dimension(name), name, mode))
 
     def written_star() -> Star:
-        given = {n: warehouse.read(n, build_id) for n in TABLE_ORDER[:-1]}
+        given = warehouse.read_many(TABLE_ORDER[:-1], build_id)
         return Star(spark, star.sources, orders=star.orders, **given)
 
     step("dim_orders", lambda: conform_table(written_star().dim_orders, "dim_orders", mode))
 
     def final_star() -> Star:
-        given = {n: warehouse.read(n, build_id) for n in TABLE_ORDER}
+        given = warehouse.read_many(TABLE_ORDER, build_id)
         return Star(spark, star.sources, orders=star.orders, **given)
 
     step("key_violations", lambda: key_violations(final_star()))

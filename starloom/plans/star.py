@@ -64,8 +64,15 @@ class Star:
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "Star":
+        """The star computed from the raw source snapshots under ``source_dir``."""
         return cls(spark, Sources(spark, source_dir))
 
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse) -> "Star":
+        """The star as last committed by the star build (``sources.warehouse.Warehouse``)."""
+        tables = warehouse.read_many(TABLE_ORDER)
+        return cls(spark, None, orders=tables["dim_orders"], **tables)
+
     def _get(self, name: str, build):
         return self._given[name] if name in self._given else build()
 

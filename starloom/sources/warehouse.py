@@ -126,7 +126,15 @@ class Warehouse:
 
     def read(self, table_name: str, build_id: str | None = None) -> DataFrame:
         """The latest committed version of ``table_name``."""
-        info = self.committed(build_id).get(table_name)
-        if info is None or info["path"] is None:
-            raise KeyError(f"no committed version of {table_name} under {self.root}")
-        return self.spark.read.parquet(info["path"])
+        return self.read_many([table_name], build_id)[table_name]
+
+    def read_many(self, table_names, build_id: str | None = None) -> dict[str, DataFrame]:
+        """The latest committed versions of several tables, resolved with one log read."""
+        commits = self.committed(build_id)
+        out = {}
+        for name in table_names:
+            info = commits.get(name)
+            if info is None or info["path"] is None:
+                raise KeyError(f"no committed version of {name} under {self.root}")
+            out[name] = self.spark.read.parquet(info["path"])
+        return out

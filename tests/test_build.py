@@ -45,3 +45,17 @@ def test_uncommitted_write_is_invisible(spark, data_root, scratch):
     star.users.write.parquet(f"{scratch}/wh/dim_users/v=partial")
     with pytest.raises(KeyError):
         wh.read("dim_users")
+
+
+def test_reports_on_the_written_star_match_reports_from_sources(spark, data_root, scratch):
+    from starloom.plans import reports
+
+    source = f"{data_root}/sf0.001"
+    wh = Warehouse(spark, f"{scratch}/wh")
+    build_star(spark, Star.from_dir(spark, source), wh)
+    written, fresh = Star.from_warehouse(spark, wh), Star.from_dir(spark, source)
+    for report in (reports.sales_by_month, reports.sales_by_channel, reports.customer_lifetime_sales,
+                   reports.sales_reconciliation, reports.web_share_by_year):
+        assert row_multiset(report(written).collect()) == row_multiset(report(fresh).collect()), report.__name__
+    assert row_multiset(written.enriched_order_lines().collect()) == row_multiset(
+        fresh.enriched_order_lines().collect())
