@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.conform import WAREHOUSE_TYPES, conform
+from starloom.operators.conform import WAREHOUSE_TYPES, conform, type_violations
 from starloom.plans.audits import conform_type_violations, key_violations
 from starloom.plans.star import TABLE_ORDER, Star
 from starloom.sources.warehouse import Warehouse
@@ -45,6 +45,35 @@ def conform_table(df: DataFrame, table_name: str, mode: str = "report") -> DataF
     return conform(df.withColumns(casts), spec, mode)
 
 
+# Load job -> (warehouse table it replaces, its declared types).
+LOAD_TABLES = {
+    "users": "dim_users",
+    "card_details": "dim_card_details",
+    "store_details": "dim_store_details",
+    "products": "dim_products",
+    "date_times": "dim_date_times",
+    "orders": "dim_orders",
+}
+
+
+def load_table(
+    spark: SparkSession, loaded: DataFrame, warehouse: Warehouse, load_name: str, mode: str = "report"
+) -> DataFrame:
+    """Run one load job to completion: conform ``loaded`` to its warehouse types, replace the
+    table ``load_name`` (a new committed version), record its type violations next to it
+    as ``<load_name>_type_violations``, and return the written table.
+
+    In ``report`` mode a value that does not fit (for example a name longer than its
+    column) is kept and listed; ``null`` and ``fail`` modes replace it or stop the job.
+    """
+    spec_table = LOAD_TABLES[load_name]
+    job_id = uuid.uuid4().hex
+    violations = type_violations(loaded, spec_table, WAREHOUSE_TYPES[spec_table])
+    warehouse.write(load_name, conform_table(loaded, spec_table, mode), job_id)
+    warehouse.write(f"{load_name}_type_violations", violations, job_id)
+    return warehouse.read(load_name, job_id)
+
+
 class StopAfter(Exception):
     """Raised by ``build_star(stop_after=...)`` to simulate a job stopped mid-build."""
 
