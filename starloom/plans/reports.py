@@ -436,13 +436,17 @@ def new_customers_by_join_year(users: DataFrame) -> DataFrame:
     ).agg(F.count_distinct("user_uuid").alias("customers"))
 
 
-def approx_distinct_customers_per_store(dim_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct known customers per store.
-
-    The sketch is merged map-side, so a store with a large share of all lines costs one
-    small sketch per task. With ``rsd`` 0.01 the estimate stays well inside 5% of the
-    exact count; a store without known customers reports 0.
+def approx_distinct_customers_per_store(dim_orders: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimate of distinct known customers per store from HyperLogLog sketches.
+
+    The sketches (Apache DataSketches HLL, 2^``lg_config_k`` buckets) are built per task
+    and merged, so a store with a large share of all lines costs one small sketch per task
+    instead of a shuffle of its distinct customers. Small counts are kept exactly until
+    the sketch switches to estimation; with 2^14 buckets the error is then about 0.8%
+    (one standard deviation), well inside 5%. NULL ids are ignored, so a store without
+    known customers reports 0.
     """
+    sketch = F.hll_sketch_agg("user_uuid", lg_config_k)
     return dim_orders.groupBy("store_code").agg(
-        F.approx_count_distinct("user_uuid", rsd).cast("double").alias("distinct_customers")
+        F.hll_sketch_estimate(sketch).cast("double").alias("distinct_customers")
     )

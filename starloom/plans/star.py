@@ -206,8 +206,17 @@ class Star:
         )
 
     def enriched_order_lines(self) -> DataFrame:
-        """Each repaired fact line joined to every matching sale time, product and store row."""
-        lines = self.priced_lines(fact=self.dim_orders)
+        """Each repaired fact line joined to every matching sale time, product and store row.
+
+        Only the customer id needs repairing here: the inner join to sale times already
+        drops exactly the lines whose sale id the repair would set to NULL, so the second
+        repair join (a shuffle of the whole fact) is skipped.
+        """
+        if "dim_orders" in self._given:
+            fact = self._given["dim_orders"]
+        else:
+            fact = null_orphan_keys(self.orders, self.dim_users, "user_uuid")
+        lines = self.priced_lines(fact=fact)
         lines = self.store_lines(lines, ["store_type", "country_code"])
         times = self.dim_date_times.select("date_uuid", "year", "month", "day", "timestamp")
         return lines.join(times, "date_uuid").select(

@@ -109,3 +109,15 @@ def test_ordered_reports_are_sorted(spark, data_root):
     assert star.dim_orders.count() == star.orders.count()
     assert star.dim_orders.where(F.col("date_uuid").isNotNull()).join(
         star.dim_date_times.select("date_uuid"), "date_uuid", "left_anti").count() == 0
+
+
+def test_distinct_customer_estimates_within_five_percent(spark, data_root):
+    for name in ("sf0.01", "odd"):
+        star = Star.from_dir(spark, f"{data_root}/{name}")
+        est = reports.approx_distinct_customers_per_store(star.dim_orders)
+        exact = star.dim_orders.groupBy("store_code").agg(F.count_distinct("user_uuid").alias("exact"))
+        rows = est.join(exact, "store_code", "full").collect()
+        assert rows and all(r.distinct_customers is not None and r.exact is not None for r in rows)
+        for r in rows:
+            assert abs(r.distinct_customers - r.exact) <= 0.05 * r.exact
+            assert (r.distinct_customers == 0) == (r.exact == 0)
