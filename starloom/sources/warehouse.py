@@ -93,23 +93,26 @@ class Warehouse:
 
     # -- tables ----------------------------------------------------------------------------
 
-    def write(self, table_name: str, df: DataFrame, build_id: str) -> int:
-        """Write ``df`` as a new version of ``table_name`` and commit it; returns its row count."""
+    def write(self, table_name: str, df: DataFrame, build_id: str, count_rows: bool = True) -> dict:
+        """Write ``df`` as a new version of ``table_name`` and commit it.
+
+        Returns the commit record (``path``, ``row_count``, ...). The row count is read back
+        from the written files (Parquet footers) unless ``count_rows`` is false.
+        """
         version = uuid.uuid4().hex
         path = f"{self.root}/{table_name}/v={version}"
         df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count()
-        self._append_commit(
-            {
-                "build_id": build_id,
-                "table_name": table_name,
-                "version": version,
-                "path": path,
-                "row_count": rows,
-                "committed_at_ms": int(time.time() * 1000),
-            }
-        )
-        return rows
+        rows = self.spark.read.parquet(path).count() if count_rows else None
+        record = {
+            "build_id": build_id,
+            "table_name": table_name,
+            "version": version,
+            "path": path,
+            "row_count": rows,
+            "committed_at_ms": int(time.time() * 1000),
+        }
+        self._append_commit(record)
+        return record
 
     def mark(self, marker: str, build_id: str) -> None:
         """Commit a row-less marker (for example the end of a build)."""
