@@ -117,3 +117,11 @@ def test_conform_modes_and_violations(spark):
     nulled = conform(df, spec, "null").collect()
     assert [(r.name, r.id) for r in nulled][1] == (None, None)
     assert conform(df, spec, "report").count() == 2
+
+
+def test_conform_fail_mode_stops_the_job(spark):
+    import pytest
+
+    df = spark.createDataFrame([("abcdef",)], "name string")
+    with pytest.raises(Exception, match="fails its warehouse type"):
+        conform(df, {"name": ("varchar", 4)}, "fail").collect()

@@ -50,3 +50,38 @@ def test_running_monthly_totals_equal_batch_report(spark, data_root, scratch):
     run()
     got = ingest.read_monthly_totals(spark, f"{scratch}/totals")
     assert row_multiset(got.collect()) == row_multiset(reports.sales_by_month(star).collect())
+
+
+def test_sale_time_documents_stream_picks_up_new_files_once(spark, data_root, scratch):
+    import json
+    import os
+
+    from starloom.plans import loads
+    from starloom.sources import files
+
+    raw = read_source(spark, f"{data_root}/sf0.001", "sale_time_rows")
+    by_file = {}
+    for r in raw.collect():
+        by_file.setdefault(r.source_file, []).append(r.asDict())
+    names = sorted(by_file)
+    landing, sink, ckpt = f"{scratch}/docs", f"{scratch}/sink", f"{scratch}/ckpt"
+    os.makedirs(landing)
+
+    def land(batch):
+        for name in batch:
+            fields = ["timestamp", "month", "year", "day", "time_period", "date_uuid"]
+            doc = {f: {r["row_id"]: r[f] for r in by_file[name]} for f in fields}
+            with open(f"{landing}/{name}", "w") as fh:
+                json.dump(doc, fh)
+
+    def run():
+        stream = files.stream_sale_time_documents(spark, landing, "columns")
+        ingest.run_to_end(lambda: ingest.ingest_sale_times(stream, sink, ckpt))
+
+    land(names[: len(names) // 2])
+    run()
+    run()
+    land(names[len(names) // 2:])
+    run()
+    expected = loads.load_date_times(raw)
+    assert row_multiset(spark.read.parquet(sink).collect()) == row_multiset(expected.collect())
