@@ -26,6 +26,16 @@ from starloom.plans.star import Star
 WEB_PORTAL = "Web Portal"
 
 
+def largest_first(name: str):
+    """Descending order with NULL sorting as the largest value (first), as SQL warehouses do."""
+    return F.col(name).desc_nulls_first()
+
+
+def smallest_first(name: str):
+    """Ascending order with NULL sorting as the largest value (last)."""
+    return F.col(name).asc_nulls_last()
+
+
 # -- store catalog reports ---------------------------------------------------------------
 
 
@@ -58,7 +68,7 @@ def sales_by_month(star: Star) -> DataFrame:
     """Sales per calendar month pooled over all years, highest first."""
     agg = star.sales_by_sale(date_keys=["month"], store_cols=None)
     return agg.select("month", round_money(F.col("sales")).alias("total_sales")).orderBy(
-        F.col("total_sales").desc_nulls_last()
+        largest_first("total_sales")
     )
 
 
@@ -87,7 +97,7 @@ def sales_share_by_store_type(star: Star) -> DataFrame:
         "store_type",
         round_money(F.col("sales")).alias("total_sales"),
         round_money(F.col("_pct")).alias("percent_total(%)"),
-    ).orderBy(F.col("total_sales").desc_nulls_last())
+    ).orderBy(largest_first("total_sales"))
 
 
 def best_month_per_year(star: Star) -> DataFrame:
@@ -104,7 +114,7 @@ def best_month_per_year(star: Star) -> DataFrame:
     )
     return best.select(
         "year", "month", F.col("sales").cast("double").alias("total_sales")
-    ).orderBy(F.col("total_sales").desc_nulls_last())
+    ).orderBy(largest_first("total_sales"))
 
 
 def country_sales_by_store_type(star: Star, country: str = "DE") -> DataFrame:
@@ -119,7 +129,7 @@ def country_sales_by_store_type(star: Star, country: str = "DE") -> DataFrame:
             "store_type",
             round_money(F.col("sales")).alias("total_sales"),
         )
-        .orderBy(F.col("total_sales").asc_nulls_first())
+        .orderBy(smallest_first("total_sales"))
     )
 
 
@@ -189,7 +199,7 @@ def sales_by_category(star: Star) -> DataFrame:
         "category",
         round_money(F.col("sales")).alias("total_sales"),
         F.col("units").cast("bigint").alias("units"),
-    ).orderBy(F.col("total_sales").desc_nulls_last())
+    ).orderBy(largest_first("total_sales"))
 
 
 def sales_by_weight_class(star: Star) -> DataFrame:
