@@ -69,7 +69,9 @@ def product_weights_kg(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_store_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return stores.latest_store_records(Sources(spark, source_dir).store_fetches)
+    """Merge the store fetch log into the current store-record table and return it."""
+    warehouse = Warehouse(spark, state_dir(spark, "store_records", source_dir))
+    return stores.upsert_store_records(Sources(spark, source_dir).store_fetches, warehouse)
 
 
 def store_fetch_completeness(spark: SparkSession, source_dir: str) -> DataFrame:

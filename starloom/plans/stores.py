@@ -82,6 +82,25 @@ def latest_store_records(log: DataFrame) -> DataFrame:
     return merge_store_records(None, log)
 
 
+CURRENT_STORE_RECORDS = "store_records"
+
+
+def upsert_store_records(log: DataFrame, warehouse) -> DataFrame:
+    """Merge ``log`` into the current store-record table of ``warehouse`` and commit the result.
+
+    The current table is read if one was committed before, merged with the new responses
+    by store number, and written as the next version; the new version is returned.
+    Replaying a log that was already merged leaves the table unchanged.
+    """
+    try:
+        current = warehouse.read(CURRENT_STORE_RECORDS)
+    except KeyError:
+        current = None
+    merged = merge_store_records(current, log)
+    written = warehouse.write(CURRENT_STORE_RECORDS, merged, build_id="upsert", count_rows=False)
+    return log.sparkSession.read.parquet(written["path"])
+
+
 def store_count_response(log: DataFrame) -> DataFrame:
     """One row (or none): ``number_stores`` of the latest status-200 count response."""
     counts = log.where((F.col("path") == COUNT_PATH) & (F.col("status") == 200)).select(

@@ -39,3 +39,15 @@ def test_latest_successful_response_wins(spark):
     failures = {r.request_id: r.reason for r in stores.store_fetch_failures(log).collect()}
     assert failures == {4: "bad_body", 5: "status", 6: "status"}
     assert stores.store_count(log) == 3
+
+
+def test_upsert_into_current_table_in_batches(spark, data_root, scratch):
+    from starloom.sources.warehouse import Warehouse
+
+    log = read_source(spark, f"{data_root}/odd", "store_fetches")
+    whole = row_multiset(stores.latest_store_records(log).collect())
+    wh = Warehouse(spark, f"{scratch}/current")
+    for part in (2, 0, 1, 0):
+        current = stores.upsert_store_records(log.where(F.col("request_id") % 3 == part), wh)
+    assert row_multiset(current.collect()) == whole
+    assert row_multiset(stores.upsert_store_records(log, wh).collect()) == whole
