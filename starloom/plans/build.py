@@ -69,9 +69,12 @@ def load_table(
     spec_table = LOAD_TABLES[load_name]
     job_id = uuid.uuid4().hex
     violations = type_violations(loaded, spec_table, WAREHOUSE_TYPES[spec_table])
-    written = warehouse.write(load_name, conform_table(loaded, spec_table, mode), job_id, count_rows=False)
-    warehouse.write(f"{load_name}_type_violations", violations, job_id, count_rows=False)
-    return spark.read.parquet(written["path"])
+    written = warehouse.write_together(
+        {load_name: conform_table(loaded, spec_table, mode), f"{load_name}_type_violations": violations},
+        job_id,
+        count_rows=False,
+    )
+    return spark.read.parquet(written[load_name]["path"])
 
 
 class StopAfter(Exception):

@@ -35,6 +35,7 @@ from starloom.functions.text import (
 )
 from starloom.operators.frames import (
     all_null,
+    fill_nulls,
     kept,
     map_columns,
     mark_reject,
@@ -225,9 +226,9 @@ def marked_stores(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
         }
     )
     df = mark_reject(df, all_null(["address", "store_code", "locality"]), "no_identity")
+    df = fill_nulls(df, "locality", "N/A")
     df = df.withColumns(
         {
-            "locality": F.coalesce(F.col("locality"), F.lit("N/A")),
             "longitude": F.col("longitude").try_cast("double"),
             "latitude": F.col("latitude").try_cast("double"),
         }

@@ -65,8 +65,9 @@ class Warehouse:
                 return self.spark.createDataFrame([], COMMIT_SCHEMA)
             raise
 
-    def _append_commit(self, record: dict) -> None:
-        self.spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
+    def _append_commit(self, *records: dict) -> None:
+        """Append commit records in one file: they become visible together."""
+        self.spark.createDataFrame(list(records), COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
             self.log_path
         )
 
@@ -99,20 +100,27 @@ class Warehouse:
         Returns the commit record (``path``, ``row_count``, ...). The row count is read back
         from the written files (Parquet footers) unless ``count_rows`` is false.
         """
-        version = uuid.uuid4().hex
-        path = f"{self.root}/{table_name}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        rows = self.spark.read.parquet(path).count() if count_rows else None
-        record = {
-            "build_id": build_id,
-            "table_name": table_name,
-            "version": version,
-            "path": path,
-            "row_count": rows,
-            "committed_at_ms": int(time.time() * 1000),
-        }
-        self._append_commit(record)
-        return record
+        return self.write_together({table_name: df}, build_id, count_rows)[table_name]
+
+    def write_together(self, tables: dict, build_id: str, count_rows: bool = True) -> dict[str, dict]:
+        """Write several tables as new versions and commit them with one record file, so
+        they become visible together (or, if the job stops first, not at all)."""
+        records = {}
+        for table_name, df in tables.items():
+            version = uuid.uuid4().hex
+            path = f"{self.root}/{table_name}/v={version}"
+            df.write.mode("errorifexists").parquet(path)
+            rows = self.spark.read.parquet(path).count() if count_rows else None
+            records[table_name] = {
+                "build_id": build_id,
+                "table_name": table_name,
+                "version": version,
+                "path": path,
+                "row_count": rows,
+                "committed_at_ms": int(time.time() * 1000),
+            }
+        self._append_commit(*records.values())
+        return records
 
     def mark(self, marker: str, build_id: str) -> None:
         """Commit a row-less marker (for example the end of a build)."""

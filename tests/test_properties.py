@@ -50,3 +50,22 @@ def test_repair_keeps_row_count_and_leaves_no_orphans(spark, fact_keys, dim_keys
     assert fixed.count() == len(fact_keys)
     left = fixed.where(F.col("date_uuid").isNotNull()).join(dim, "date_uuid", "left_anti")
     assert left.count() == 0
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(min_value=1, max_value=13), st.integers(min_value=0, max_value=2**16))
+def test_reports_do_not_depend_on_partitioning(spark, data_root, partitions, seed):
+    from starloom.plans import reports
+    from starloom.plans.star import Star
+    from tests.conftest import row_multiset
+
+    base = Star.from_dir(spark, f"{data_root}/sf0.001")
+    shuffled = Star(
+        spark, base.sources,
+        orders=base.orders.orderBy(F.rand(seed)).repartition(partitions),
+        dim_date_times=base.dates.repartition(partitions + 1),
+    )
+    for report in (reports.sales_by_month, reports.sales_velocity_by_month, reports.customer_lifetime_sales):
+        arg = shuffled.dim_date_times if report is reports.sales_velocity_by_month else shuffled
+        ref = base.dim_date_times if report is reports.sales_velocity_by_month else base
+        assert row_multiset(report(arg).collect()) == row_multiset(report(ref).collect())
