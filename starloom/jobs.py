@@ -62,6 +62,7 @@ def load_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_weights_kg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every catalog row's weight text converted to kilograms, with its delivery band."""
     return loads.product_weights(Sources(spark, source_dir).product_rows)
 
 
@@ -75,10 +76,12 @@ def latest_store_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def store_fetch_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store numbers the store count promises that never got a usable record, with attempts."""
     return stores.store_fetch_completeness(spark, Sources(spark, source_dir).store_fetches)
 
 
 def store_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store API responses that cannot be used, with the reason (status or bad body)."""
     return stores.store_fetch_failures(Sources(spark, source_dir).store_fetches)
 
 
@@ -86,58 +89,72 @@ def store_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def find_orphan_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded fact lines whose sale id has no sale-time row (NULL ids included)."""
     star = _star(spark, source_dir)
     return find_orphans(star.orders, star.dates, "date_uuid")
 
 
 def find_orphan_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded fact lines whose customer id has no customer row (NULL ids included)."""
     star = _star(spark, source_dir)
     return find_orphans(star.orders, star.users, "user_uuid")
 
 
 def repair_orphan_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loaded fact line, with orphan sale and customer ids set to NULL."""
     star = _star(spark, source_dir)
     return _repair(star.orders, star.dates, star.users)
 
 
 def drop_orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loaded fact without the lines whose non-null sale or customer id is an orphan."""
     star = _star(spark, source_dir)
     return _drop_orphans(star.orders, star.dates, star.users)
 
 
 def null_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL primary-key values per cleaned dimension."""
     return audits.null_key_report(_star(spark, source_dir))
 
 
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Primary-key values held by more than one row of each cleaned dimension."""
     return audits.duplicate_key_report(_star(spark, source_dir))
 
 
 def foreign_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact key values missing from their dimension: errors for sale, customer and card
+    ids, warnings for stores and products."""
     return audits.foreign_key_report(_star(spark, source_dir))
 
 
 def duplicate_orders_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact line flagged when its sale, customer, card and product ids repeat."""
     return audits.duplicate_orders_audit(_star(spark, source_dir).orders)
 
 
 def duplicate_stores_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned store flagged when its address, opening date and locality repeat."""
     return audits.duplicate_stores_audit(_star(spark, source_dir).stores)
 
 
 def duplicate_products_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned product row flagged when its name, weight, category and code repeat."""
     return audits.duplicate_products_audit(_star(spark, source_dir).products)
 
 
 def duplicate_cards_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned card row flagged when its number, expiry and provider repeat."""
     return audits.duplicate_cards_audit(_star(spark, source_dir).cards)
 
 
 def cleaning_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows each load job removes, counted by table and first reason."""
     return audits.cleaning_rejects(_star(spark, source_dir))
 
 
 def conform_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loaded values that do not fit their warehouse type or length."""
     return audits.conform_type_violations(_star(spark, source_dir))
 
 
@@ -145,132 +162,164 @@ def conform_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enriched_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each repaired fact line with its sale time, product price and store: the base of the sales reports."""
     return _star(spark, source_dir).enriched_order_lines()
 
 
 def stores_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores per country code, the web portal included."""
     return reports.stores_per_country(_star(spark, source_dir).stores)
 
 
 def top_localities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Localities with at least ten stores, most first."""
     return reports.top_localities(_star(spark, source_dir).stores)
 
 
 def staff_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staff headcount per country code."""
     return reports.staff_by_country(_star(spark, source_dir).stores)
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per calendar month over all years, highest first."""
     return reports.sales_by_month(_star(spark, source_dir))
 
 
 def sales_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units and lines sold through the web portal versus physical stores."""
     return reports.sales_by_channel(_star(spark, source_dir))
 
 
 def sales_share_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and share of all sales per store type, highest first."""
     return reports.sales_share_by_store_type(_star(spark, source_dir))
 
 
 def best_month_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The best-selling month of each year, years ordered by that month's sales."""
     return reports.best_month_per_year(_star(spark, source_dir))
 
 
 def country_sales_by_store_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per store type in Germany, lowest first."""
     return reports.country_sales_by_store_type(_star(spark, source_dir))
 
 
 def sales_velocity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean time between consecutive same-day sales per year, as a text label."""
     return reports.sales_velocity(_star(spark, source_dir).dim_date_times)
 
 
 def sales_velocity_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number and mean length in seconds of same-day gaps per year and month."""
     return reports.sales_velocity_by_month(_star(spark, source_dir).dim_date_times)
 
 
 def sales_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and lines per store."""
     return reports.sales_by_store(_star(spark, source_dir))
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and units per product category, highest first."""
     return reports.sales_by_category(_star(spark, source_dir))
 
 
 def sales_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, units and lines per delivery weight band."""
     return reports.sales_by_weight_class(_star(spark, source_dir))
 
 
 def sales_by_time_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and lines per time-of-day period and sales channel."""
     return reports.sales_by_time_period(_star(spark, source_dir))
 
 
 def sales_by_country_and_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and units per store country and sale year."""
     return reports.sales_by_country_and_year(_star(spark, source_dir))
 
 
 def hourly_sales_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and lines per hour of the day."""
     return reports.hourly_sales_profile(_star(spark, source_dir))
 
 
 def top_products_per_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five best-selling products of each store country."""
     return reports.top_products_per_country(_star(spark, source_dir))
 
 
 def store_rank_within_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every selling store ranked by sales within its country."""
     return reports.store_rank_within_country(_star(spark, source_dir))
 
 
 def monthly_sales_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per year and month with growth over the same month a year earlier."""
     return reports.monthly_sales_growth(_star(spark, source_dir))
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, lines and units per calendar day with sales."""
     return reports.daily_sales(_star(spark, source_dir))
 
 
 def web_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Web portal and physical-store sales per year, with the web share."""
     return reports.web_share_by_year(_star(spark, source_dir))
 
 
 def sales_per_staff_member(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per member of staff for each store that reports staff."""
     return reports.sales_per_staff_member(_star(spark, source_dir))
 
 
 def customer_lifetime_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime sales, lines and first and last active year per known customer."""
     return reports.customer_lifetime_sales(_star(spark, source_dir))
 
 
 def sales_by_customer_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per customer home country."""
     return reports.sales_by_customer_country(_star(spark, source_dir))
 
 
 def card_provider_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per provider of the card used."""
     return reports.card_provider_sales(_star(spark, source_dir))
 
 
 def sales_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Priced sales with and without a known sale time, reconciling monthly and store-type totals."""
     return reports.sales_reconciliation(_star(spark, source_dir))
 
 
 def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog product codes that no order line names."""
     star = _star(spark, source_dir)
     return reports.unsold_products(star.products, star.orders)
 
 
 def removed_products_still_sold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products marked removed that still appear on order lines."""
     star = _star(spark, source_dir)
     return reports.removed_products_still_sold(star.products, star.orders)
 
 
 def new_customers_by_join_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per join year and country."""
     return reports.new_customers_by_join_year(_star(spark, source_dir).users)
 
 
 def approx_distinct_customers_per_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimate of distinct known customers per store."""
     return reports.approx_distinct_customers_per_store(_star(spark, source_dir).dim_orders)
 
 
 def late_sale_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale-time records delivered more than 90 days after later sale dates were already known."""
     return arrivals.late_sale_records(_star(spark, source_dir).dates)
 
 
