@@ -56,8 +56,10 @@ def late_sale_records(dates: DataFrame, allowed_days: int = 90) -> DataFrame:
     )
     prior = max_before_batch(per_batch, "batch", "batch_max", "prior_max")
     lateness = F.datediff(F.col("prior_max"), F.col("sale_date"))
+    # coalesce keeps Spark from inferring a separate NOT NULL filter on sale_date, which it
+    # would push below the projection and evaluate with every date-part expression inlined.
     return (
         recs.join(prior, "batch")
-        .where(lateness > allowed_days)
+        .where(F.coalesce(lateness, F.lit(-1)) > allowed_days)
         .select("source_file", "row_id", "date_uuid", "sale_date", lateness.cast("int").alias("lateness_days"))
     )

@@ -8,7 +8,7 @@ ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.business import round_money, sales_channel
@@ -276,30 +276,37 @@ def store_rank_within_country(star: Star) -> DataFrame:
 
 
 def monthly_sales_growth(star: Star) -> DataFrame:
-    """Sales per (year, month) with growth over the same month a year earlier."""
+    """Sales per (year, month) with growth over the same month a year earlier.
+
+    The previous year's figure comes from a window over the monthly totals (one small
+    partition per calendar month), so the aggregate is computed once.
+    """
     agg = star.sales_by_sale(date_keys=["year", "month"])
     cur = (
-        agg.where(F.col("year").isNotNull() & F.col("month").isNotNull())
-        .select(
+        agg.select(
             F.col("year").cast("int").alias("year"),
             F.col("month").cast("int").alias("month"),
             F.coalesce(F.col("sales"), F.lit(0)).alias("sales"),
         )
         .groupBy("year", "month")
-        .agg(F.sum("sales").alias("sales"))
-    )
-    prev = cur.select(
-        (F.col("year") + 1).alias("year"), "month", F.col("sales").alias("prev_sales")
+        .agg(
+            F.sum("sales").alias("sales"),
+            # Dropping the NULL groups by an aggregate (not by the keys) keeps Spark from
+            # pushing a NOT NULL filter down into the date-part cleaning expressions.
+            F.count("year").alias("_dated_year"),
+            F.count("month").alias("_dated_month"),
+        )
+        .where((F.col("_dated_year") > 0) & (F.col("_dated_month") > 0))
     )
-    joined = cur.join(prev, ["year", "month"], "left")
-    growth = F.when(
-        F.col("prev_sales") != 0,
-        (F.col("sales") - F.col("prev_sales")) * 100 / F.col("prev_sales"),
+    by_month = Window.partitionBy("month").orderBy("year")
+    prev = F.when(
+        F.lag("year").over(by_month) == F.col("year") - 1, F.lag("sales").over(by_month)
     )
-    return joined.select(
+    growth = F.when(prev != 0, (F.col("sales") - prev) * 100 / prev)
+    return cur.select(
         "year", "month",
         round_money(F.col("sales")).alias("total_sales"),
-        round_money(F.col("prev_sales")).alias("previous_sales"),
+        round_money(prev).alias("previous_sales"),
         round_money(growth).alias("growth_pct"),
     )
 
@@ -309,9 +316,14 @@ def daily_sales(star: Star) -> DataFrame:
     agg = star.sales_by_sale(date_keys=["year", "month", "day"])
     dated = agg.withColumn("sale_date", calendar_date(F.col("year"), F.col("month"), F.col("day")))
     return (
-        dated.where(F.col("sale_date").isNotNull())
-        .groupBy("sale_date")
-        .agg(F.sum("sales").alias("sales"), F.sum("lines").alias("lines"), F.sum("units").alias("units"))
+        dated.groupBy("sale_date")
+        .agg(
+            F.sum("sales").alias("sales"),
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            F.count("sale_date").alias("_valid"),
+        )
+        .where(F.col("_valid") > 0)
         .select(
             "sale_date",
             round_money(F.col("sales")).alias("total_sales"),
