@@ -30,7 +30,7 @@ COMMIT_SCHEMA = StructType(
 
 # Bump when the content a job writes changes, so state written by an older version of
 # the library is never resumed.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 def state_root(spark: SparkSession) -> str:
