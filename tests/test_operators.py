@@ -125,3 +125,13 @@ def test_conform_fail_mode_stops_the_job(spark):
     df = spark.createDataFrame([("abcdef",)], "name string")
     with pytest.raises(Exception, match="fails its warehouse type"):
         conform(df, {"name": ("varchar", 4)}, "fail").collect()
+
+
+def test_orphan_repair_same_with_broadcast_and_shuffle(spark):
+    fact = spark.createDataFrame([(i, k) for i, k in enumerate(["a", "b", None, "c", "b", "a"])], "id int, k string")
+    dim = spark.createDataFrame([("a",), ("a",), ("c",), ("z",)], "k string")
+    for limit in (0, 1, 10):
+        fixed = {r.id: r.k for r in null_orphan_keys(fact, dim, "k", broadcast_max_keys=limit).collect()}
+        assert fixed == {0: "a", 1: None, 2: None, 3: "c", 4: None, 5: "a"}, limit
+        kept_ids = sorted(r.id for r in drop_orphans(fact, dim, "k", broadcast_max_keys=limit).collect())
+        assert kept_ids == [0, 2, 3, 5], limit
