@@ -38,8 +38,19 @@ def mark_known_keys(fact: DataFrame, dim: DataFrame, key: str, flag: str = _HIT)
     )
 
 
-def find_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose key matches no dimension row, NULL keys included."""
+def find_orphans(
+    fact: DataFrame, dim: DataFrame, key: str, broadcast_max_keys: int | None = None
+) -> DataFrame:
+    """Fact rows whose key matches no dimension row, NULL keys included.
+
+    With a small orphan set (see ``null_orphan_keys``) the fact rows are picked by a
+    broadcast join where they lie; otherwise by a shuffle anti join to the dimension keys.
+    """
+    limit = ORPHAN_BROADCAST_MAX_KEYS if broadcast_max_keys is None else broadcast_max_keys
+    orphans = _small_orphan_set(fact, dim, key, limit)
+    if orphans is not None:
+        flagged = fact.join(orphans, on=key, how="left")
+        return flagged.where(F.col(key).isNull() | F.col(_ORPHAN)).select(*fact.columns)
     return fact.join(distinct_keys(dim, key), on=key, how="left_anti").select(*fact.columns)
 
 

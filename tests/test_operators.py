@@ -135,3 +135,5 @@ def test_orphan_repair_same_with_broadcast_and_shuffle(spark):
         assert fixed == {0: "a", 1: None, 2: None, 3: "c", 4: None, 5: "a"}, limit
         kept_ids = sorted(r.id for r in drop_orphans(fact, dim, "k", broadcast_max_keys=limit).collect())
         assert kept_ids == [0, 2, 3, 5], limit
+        orphan_ids = sorted(r.id for r in find_orphans(fact, dim, "k", broadcast_max_keys=limit).collect())
+        assert orphan_ids == [1, 2, 4], limit
