@@ -108,25 +108,38 @@ def rejected(df: DataFrame) -> DataFrame:
 # -- audits, ranking and windows ----------------------------------------------------------
 
 
-def flag_duplicates(df: DataFrame, cols: Sequence[str], flag: str = "is_duplicate") -> DataFrame:
+# Most repeated key combinations that are broadcast to flag rows where they lie.
+DUPLICATE_BROADCAST_MAX_KEYS = 1_000_000
+
+
+def flag_duplicates(
+    df: DataFrame,
+    cols: Sequence[str],
+    flag: str = "is_duplicate",
+    broadcast_max_keys: int = DUPLICATE_BROADCAST_MAX_KEYS,
+) -> DataFrame:
     """Mark every row whose ``cols`` (NULL equal to NULL) occur more than once; remove nothing.
 
-    Counts are pre-aggregated per key (partial aggregation before the shuffle collapses a
-    hot key on each mapper), then joined back on the keys with null-safe equality. A hot
-    key on the row side is split by adaptive skew-join handling instead of landing in one
-    window partition.
+    Key combinations are counted with a partial aggregation before the shuffle (a hot key,
+    NULL included, becomes one row per task). The repeated combinations are usually few:
+    when a bounded count finds at most ``broadcast_max_keys`` of them they are broadcast and
+    rows are flagged where they lie; otherwise the counts are joined back by shuffle with
+    null-safe equality, and adaptive skew handling splits a hot key. No window is used, so
+    no group has to fit in one task.
     """
-    counts = (
+    repeated = (
         df.groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
         .select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)], F.lit(True).alias("_dup"))
     )
+    if repeated.limit(broadcast_max_keys + 1).count() <= broadcast_max_keys:
+        repeated = F.broadcast(repeated)
     cond = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)],
     )
-    joined = df.join(counts, cond, "left")
+    joined = df.join(repeated, cond, "left")
     return joined.select(
         *[F.col(c) for c in df.columns],
         F.coalesce(F.col("_dup"), F.lit(False)).alias(flag),

@@ -63,11 +63,12 @@ def test_flag_duplicates_null_equal(spark):
 
 
 def test_flag_duplicates_hot_null_group(spark):
-    rows = [(i, None) for i in range(500)] + [(1000, "z")]
+    rows = [(i, None) for i in range(500)] + [(1000, "z"), (1001, "y"), (1002, "y")]
     df = spark.createDataFrame(rows, "id int, a string").repartition(7)
-    out = flag_duplicates(df, ["a"])
-    assert out.count() == 501
-    assert out.where("is_duplicate").count() == 500
+    for limit in (0, 10):
+        out = flag_duplicates(df, ["a"], broadcast_max_keys=limit)
+        assert out.count() == 503
+        assert sorted(r.id for r in out.where("NOT is_duplicate").collect()) == [1000]
 
 
 def test_next_event_gap_matches_closed_form(spark):
