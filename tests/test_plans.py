@@ -30,3 +30,35 @@ def test_reports_use_no_python_workers(spark, data_root, job):
     plan = plan_text(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def _depth(line):
+    stripped = line.lstrip(" :|+-")
+    return len(line) - len(stripped)
+
+
+def fact_scan_is_shuffled(plan: str, table: str = "order_rows.parquet") -> bool:
+    """True when some Exchange lies on the path from the root to the fact scan."""
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Scan" in line and table in line:
+            depth = _depth(line)
+            for above in reversed(lines[:i]):
+                d = _depth(above)
+                if d < depth:
+                    if "Exchange" in above and "BroadcastExchange" not in above:
+                        return True
+                    depth = d
+    return False
+
+
+@pytest.mark.parametrize("job", ["repair_orphan_keys", "drop_orphan_orders", "find_orphan_sales"])
+def test_orphan_repairs_leave_the_fact_in_place(spark, data_root, job):
+    plan = plan_text(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
+    # The fact is read in several places (once for the orphan keys); every read that
+    # feeds the output rows must not cross an Exchange.
+    out_scan_lines = [line for line in plan.splitlines() if "order_rows.parquet" in line]
+    assert out_scan_lines
+    assert "BroadcastHashJoin" in plan
+    first_branch = plan.split("BroadcastExchange")[0]
+    assert not fact_scan_is_shuffled(first_branch + "\n")
