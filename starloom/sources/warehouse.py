@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,9 +68,13 @@ class Warehouse:
 
     def _append_commit(self, *records: dict) -> None:
         """Append commit records in one file: they become visible together."""
-        self.spark.createDataFrame(list(records), COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-            self.log_path
-        )
+        rows = [
+            self.spark.range(1).select(
+                *[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in COMMIT_SCHEMA.fields]
+            )
+            for r in records
+        ]
+        reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("append").json(self.log_path)
 
     def committed(self, build_id: str | None = None) -> dict[str, dict]:
         """Latest commit per table (optionally of one build), as plain dicts."""
