@@ -149,15 +149,14 @@ class Page:
         own, parent = self.open.pop(), self.open[-1]
         if own.hidden:
             return
-        if own.tag in CELLS:
+        if own.tag in CELLS and any(e.tag == "table" for e in self.open):
             parent.rows.append(_flow(own.parts))
-        elif own.tag == "tr":
+            return
+        if own.tag == "tr" and own.rows:
             parent.rows.append(own.rows)
-            parent.parts += own.parts
-        elif own.tag in ("thead", "tbody", "tfoot"):
+        elif own.tag != "table":
             parent.rows += own.rows
-            parent.parts += own.parts
-        elif own.tag == "table":
+        if own.tag == "table":
             rows = [row if isinstance(row, list) else [row] for row in own.rows]
             parent.parts.append(Block("\n".join(filter(None, (_flow(own.parts), _aligned(rows)))), True))
         elif own.tag == "li":
@@ -165,12 +164,11 @@ class Page:
             parent.number += 1
             lines = _flow(own.parts).replace("\n", "\n" + " " * len(marker))
             parent.parts.append(Block(marker + lines if lines else "", False))
-        elif own.tag in BLOCK:
+        elif own.tag in BLOCK or own.tag in CELLS:
             nested = own.tag in ("ul", "ol") and parent.tag == "li"
             parent.parts.append(Block(_flow(own.parts), own.tag in SPACED and not nested))
         else:
             parent.parts += own.parts
-            parent.rows += own.rows
 
 
 def visible_text(html: str | None) -> str:
@@ -196,8 +194,7 @@ def visible_text(html: str | None) -> str:
                 at = stop
     while len(page.open) > 1:
         page.close_last()
-    root = page.open[0]
-    return _flow([*root.parts, *[Block(r if isinstance(r, str) else " | ".join(r), False) for r in root.rows]])
+    return _flow(page.open[0].parts)
 
 
 def text_of(html: Column) -> Column:
