@@ -74,14 +74,13 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_i
         F.xxhash64("words").alias("set"),
         F.struct("doc_id", "line", "doc_key").alias("place"),
         size.alias("size"),
-        F.slice("words", 1, size - least + F.least(least, F.lit(SHARED_IN_PREFIX))).alias("prefix"),
+        F.transform(F.slice("words", 1, size - least + F.least(least, F.lit(SHARED_IN_PREFIX))), lambda word: F.hash(word)).alias("prefix"),
     )
-    sets = lines.groupBy("set").agg(
-        F.min("place").alias("place"), F.first("size").alias("size"), F.first("prefix").alias("prefix")
-    )
-    sets = staged(sets, "line-sets")
+    lines = staged(lines, "lines")
+    sets = lines.groupBy("set").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
     pairs = staged(_candidates(sets, similarity), "line-pairs")
-    words = _words_of(rows, sets, pairs, levels)
+    firsts = lines.groupBy("set").agg(F.min("place").alias("place"))
+    words = _words_of(rows, firsts, pairs, levels)
     shared = F.size(F.array_intersect("a_words", "b_words"))
     links = (
         pairs.join(words.toDF("a", "a_place", "a_words"), "a")
@@ -92,11 +91,15 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_i
     links = staged(links, "line-links")
     both = links.select(F.col("a").alias("set"), F.col("b_place").alias("other")).union(links.select("b", "a_place"))
     earliest = both.groupBy("set").agg(F.min("other").alias("other"), F.count("*").alias("links"))
-    return _remove(rows, lines.select("set", "place"), sets.select("set", F.col("place").alias("first")), earliest)
+    return _remove(rows, lines.select("set", "place"), firsts.withColumnRenamed("place", "first"), earliest)
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets whose prefixes meet and whose lengths and positions allow the overlap."""
+    """Pairs of sets whose prefixes meet and whose lengths and positions allow the overlap.
+
+    Prefixes hold 32-bit hashes of words; two words that agree in them only make one more
+    pair to compare.
+    """
     heads = sets.select("set", "size", F.posexplode("prefix").alias("at", "word"))
     a = heads.select(*[F.col(c).alias(f"a_{c}") for c in heads.columns])
     b = heads.select(*[F.col(c).alias(f"b_{c}") for c in heads.columns])

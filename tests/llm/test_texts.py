@@ -115,7 +115,7 @@ def test_bins_respect_every_limit_and_none_is_spare():
         bins = best_fit(demands, np.array(limits, float), np.array(weights, float))
         totals = np.stack([np.bincount(bins, d) for d in demands.T], axis=1)
         assert (totals <= limits).all()
-        both = totals[:, None] + totals[None]
-        assert (both > limits).any(axis=2).all()  # no two sequences fit into one
+        spare = (totals[:, None] + totals[None] <= limits).all(axis=2)
+        assert not np.triu(spare, 1).any()  # no two sequences fit into one
         if weights == [1, 0, 0]:
             assert len(totals) == -(-demands[:, 0].sum() // 2048)
