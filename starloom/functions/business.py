@@ -114,6 +114,19 @@ def line_sales(quantity: Column, price: Column) -> Column:
     return (quantity.cast("decimal(5,0)") * price).cast(LINE_MONEY)
 
 
+def rounded_ratio(part: Column, whole: Column, places: int = 2) -> Column:
+    """``part / whole`` rounded once, halves away from zero, as double; NULL for a zero whole.
+
+    Works in whole numbers: an ordinary decimal division rounds to a few places first, and
+    rounding that again turns 12.3449996 into 12.35.
+    """
+    step = 10**places
+    halves = F.abs(part) * (2 * step) + F.abs(whole)
+    units = F.call_function("div", halves, F.abs(whole) * 2)
+    sign = F.when((part < 0) != (whole < 0), -1).otherwise(1)
+    return F.when(whole != 0, (units * sign).cast("double") / step)
+
+
 def round_money(amount: Column, places: int = 2) -> Column:
     """Round halves away from zero and report as double."""
     return F.round(amount, places).cast("double")

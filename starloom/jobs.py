@@ -343,13 +343,17 @@ def restart_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streams -----------------------------------------------------------------------------------
 
 
+STREAM_FILES_PER_BATCH = 100
+
+
 def _stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(source_dir)
-    )
+    """Files of one table as they land: a single file or a folder of part files.
+
+    A stream reads folders; the pattern, which only the table's own name matches, lets it
+    read a single file too.
+    """
+    files = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", STREAM_FILES_PER_BATCH)
+    return files.parquet(f"{source_dir}/{name}.parque[t]")
 
 
 def stream_order_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

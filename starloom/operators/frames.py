@@ -108,24 +108,13 @@ def rejected(df: DataFrame) -> DataFrame:
 # -- audits, ranking and windows ----------------------------------------------------------
 
 
-# Most repeated key combinations that are broadcast to flag rows where they lie.
-DUPLICATE_BROADCAST_MAX_KEYS = 1_000_000
-
-
-def flag_duplicates(
-    df: DataFrame,
-    cols: Sequence[str],
-    flag: str = "is_duplicate",
-    broadcast_max_keys: int = DUPLICATE_BROADCAST_MAX_KEYS,
-) -> DataFrame:
+def flag_duplicates(df: DataFrame, cols: Sequence[str], flag: str = "is_duplicate") -> DataFrame:
     """Mark every row whose ``cols`` (NULL equal to NULL) occur more than once; remove nothing.
 
     Key combinations are counted with a partial aggregation before the shuffle (a hot key,
-    NULL included, becomes one row per task). The repeated combinations are usually few:
-    when a bounded count finds at most ``broadcast_max_keys`` of them they are broadcast and
-    rows are flagged where they lie; otherwise the counts are joined back by shuffle with
-    null-safe equality, and adaptive skew handling splits a hot key. No window is used, so
-    no group has to fit in one task.
+    NULL included, becomes one row per task). The repeated combinations are joined back
+    with null-safe equality; adaptive execution broadcasts them if they are few and splits
+    a hot key if not. No window is used, so no group has to fit in one task.
     """
     repeated = (
         df.groupBy(*cols)
@@ -133,8 +122,6 @@ def flag_duplicates(
         .where(F.col("_n") > 1)
         .select(*[F.col(c).alias(f"_k_{i}") for i, c in enumerate(cols)], F.lit(True).alias("_dup"))
     )
-    if repeated.limit(broadcast_max_keys + 1).count() <= broadcast_max_keys:
-        repeated = F.broadcast(repeated)
     cond = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.col(f"_k_{i}")) for i, c in enumerate(cols)],

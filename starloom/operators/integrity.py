@@ -13,11 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HIT = "_key_found"
-_ORPHAN = "_key_orphan"
-
-# Most distinct orphan keys that are broadcast to repair a fact without moving it
-# (about 40 MB of 36-character ids). Beyond this the repair joins by shuffle.
-ORPHAN_BROADCAST_MAX_KEYS = 1_000_000
 
 
 def distinct_keys(dim: DataFrame, key: str, alias: str | None = None) -> DataFrame:
@@ -30,81 +25,30 @@ def mark_known_keys(fact: DataFrame, dim: DataFrame, key: str, flag: str = _HIT)
     """Add boolean ``flag``: whether ``fact.key`` exists in ``dim`` (false for NULL keys).
 
     One left join to the distinct dimension keys; the row count of ``fact`` never changes.
+    The key's hash is a second join key: it makes both sides shuffle afresh, so adaptive
+    execution can broadcast few keys and split a hot (or NULL) key over several tasks,
+    which it can't do with the layout that finding the distinct keys leaves behind.
     """
-    keys = distinct_keys(dim, key).withColumn(flag, F.lit(True))
-    marked = fact.join(keys, on=key, how="left")
+    keys = distinct_keys(dim, key).withColumns({flag: F.lit(True), "_key_hash": F.xxhash64(key)})
+    marked = fact.withColumn("_key_hash", F.xxhash64(key)).join(keys, on=[key, "_key_hash"], how="left")
     return marked.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).select(
         *fact.columns, flag
     )
 
 
-def find_orphans(
-    fact: DataFrame, dim: DataFrame, key: str, broadcast_max_keys: int | None = None
-) -> DataFrame:
-    """Fact rows whose key matches no dimension row, NULL keys included.
-
-    With a small orphan set (see ``null_orphan_keys``) the fact rows are picked by a
-    broadcast join where they lie; otherwise by a shuffle anti join to the dimension keys.
-    """
-    limit = ORPHAN_BROADCAST_MAX_KEYS if broadcast_max_keys is None else broadcast_max_keys
-    orphans = _small_orphan_set(fact, dim, key, limit)
-    if orphans is not None:
-        flagged = fact.join(orphans, on=key, how="left")
-        return flagged.where(F.col(key).isNull() | F.col(_ORPHAN)).select(*fact.columns)
-    return fact.join(distinct_keys(dim, key), on=key, how="left_anti").select(*fact.columns)
-
-
-def orphan_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
-    """Distinct non-null values of ``fact.key`` that no dimension row has.
-
-    Only key columns are read and shuffled, each reduced to distinct values map-side.
-    """
-    return distinct_keys(fact, key).join(distinct_keys(dim, key), on=key, how="left_anti")
-
+def find_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Fact rows whose key matches no dimension row, NULL keys included."""
+    return mark_known_keys(fact, dim, key).where(~F.col(_HIT)).drop(_HIT)
 
-def _small_orphan_set(fact: DataFrame, dim: DataFrame, key: str, max_keys: int) -> DataFrame | None:
-    """The orphan keys, flagged, when there are at most ``max_keys`` of them; else None.
 
-    The check counts at most ``max_keys + 1`` orphan keys, so its cost is that of finding
-    the orphans, never of the fact rows themselves.
-    """
-    orphans = orphan_keys(fact, dim, key)
-    if orphans.limit(max_keys + 1).count() <= max_keys:
-        return F.broadcast(orphans.withColumn(_ORPHAN, F.lit(True)))
-    return None
-
-
-def null_orphan_keys(
-    fact: DataFrame, dim: DataFrame, key: str, broadcast_max_keys: int = ORPHAN_BROADCAST_MAX_KEYS
-) -> DataFrame:
-    """Set keys that match no dimension row to NULL and keep every row.
-
-    Orphans are usually few: their distinct keys are found from key columns alone and,
-    when there are at most ``broadcast_max_keys`` of them, broadcast, so the fact rows are
-    repaired where they lie and never shuffled. With more orphans the fact is joined by
-    shuffle to the distinct dimension keys instead.
-    """
-    orphans = _small_orphan_set(fact, dim, key, broadcast_max_keys)
-    if orphans is not None:
-        flagged = fact.join(orphans, on=key, how="left")
-        return flagged.withColumn(key, F.when(F.col(_ORPHAN).isNull(), F.col(key))).select(
-            *fact.columns
-        )
+def null_orphan_keys(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Set keys that match no dimension row to NULL and keep every row."""
     marked = mark_known_keys(fact, dim, key)
     return marked.withColumn(key, F.when(F.col(_HIT), F.col(key))).select(*fact.columns)
 
 
-def drop_orphans(
-    fact: DataFrame, dim: DataFrame, key: str, broadcast_max_keys: int = ORPHAN_BROADCAST_MAX_KEYS
-) -> DataFrame:
-    """Delete rows whose non-null key matches no dimension row; NULL keys stay.
-
-    Same strategy as ``null_orphan_keys``: a broadcast anti join against a small orphan
-    set, or a shuffle join to the dimension keys beyond it.
-    """
-    orphans = _small_orphan_set(fact, dim, key, broadcast_max_keys)
-    if orphans is not None:
-        return fact.join(orphans.drop(_ORPHAN), on=key, how="left_anti").select(*fact.columns)
+def drop_orphans(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Delete rows whose non-null key matches no dimension row; NULL keys stay."""
     marked = mark_known_keys(fact, dim, key)
     return marked.where(F.col(key).isNull() | F.col(_HIT)).select(*fact.columns)
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.business import round_money, sales_channel
+from starloom.functions.business import round_money, rounded_ratio, sales_channel
 from starloom.functions.temporal import (
     calendar_date,
     duration_label,
@@ -19,7 +19,7 @@ from starloom.functions.temporal import (
     rounded_mean_micros,
     seconds_of_day,
 )
-from starloom.operators.frames import dense_position, percent_of_total, top_per_group
+from starloom.operators.frames import attach_grand_total, dense_position, top_per_group
 from starloom.operators.integrity import distinct_keys
 from starloom.plans.star import Star
 
@@ -92,11 +92,11 @@ def sales_share_by_store_type(star: Star) -> DataFrame:
     """
     lines = star.store_lines(star.priced_lines(), ["store_type"])
     per_type = lines.groupBy("store_type").agg(F.sum("line_sales").alias("sales"))
-    shared = percent_of_total(per_type, "sales", "_pct")
+    shared = attach_grand_total(per_type, "sales", "_total")
     return shared.select(
         "store_type",
         round_money(F.col("sales")).alias("total_sales"),
-        round_money(F.col("_pct")).alias("percent_total(%)"),
+        rounded_ratio(F.col("sales") * 100, F.col("_total")).alias("percent_total(%)"),
     ).orderBy(largest_first("total_sales"))
 
 
@@ -109,7 +109,7 @@ def best_month_per_year(star: Star) -> DataFrame:
     best = top_per_group(
         agg,
         ["year"],
-        [F.col("sales").desc_nulls_last(), F.col("month").cast("int").asc_nulls_last()],
+        [F.col("sales").desc_nulls_last(), F.col("month").try_cast("bigint").asc_nulls_last()],
         k=1,
     )
     return best.select(
@@ -279,13 +279,14 @@ def monthly_sales_growth(star: Star) -> DataFrame:
     """Sales per (year, month) with growth over the same month a year earlier.
 
     The previous year's figure comes from a window over the monthly totals (one small
-    partition per calendar month), so the aggregate is computed once.
+    partition per calendar month), so the aggregate is computed once. Sales of a year or
+    month too large for an integer are left out, like those without a date.
     """
     agg = star.sales_by_sale(date_keys=["year", "month"])
     cur = (
         agg.select(
-            F.col("year").cast("int").alias("year"),
-            F.col("month").cast("int").alias("month"),
+            F.col("year").try_cast("int").alias("year"),
+            F.col("month").try_cast("int").alias("month"),
             F.coalesce(F.col("sales"), F.lit(0)).alias("sales"),
         )
         .groupBy("year", "month")
@@ -302,12 +303,12 @@ def monthly_sales_growth(star: Star) -> DataFrame:
     prev = F.when(
         F.lag("year").over(by_month) == F.col("year") - 1, F.lag("sales").over(by_month)
     )
-    growth = F.when(prev != 0, (F.col("sales") - prev) * 100 / prev)
+    growth = rounded_ratio((F.col("sales") - prev) * 100, prev)
     return cur.select(
         "year", "month",
         round_money(F.col("sales")).alias("total_sales"),
         round_money(prev).alias("previous_sales"),
-        round_money(growth).alias("growth_pct"),
+        growth.alias("growth_pct"),
     )
 
 
@@ -347,7 +348,7 @@ def web_share_by_year(star: Star) -> DataFrame:
         "year",
         round_money(F.col("web")).alias("web_sales"),
         round_money(F.col("offline")).alias("offline_sales"),
-        round_money(F.when(total != 0, F.col("web") * 100 / total)).alias("web_share_pct"),
+        rounded_ratio(F.col("web") * 100, total).alias("web_share_pct"),
     )
 
 
@@ -358,18 +359,21 @@ def sales_per_staff_member(star: Star) -> DataFrame:
     return staffed.select(
         "store_code", "staff_numbers",
         round_money(F.col("sales")).alias("total_sales"),
-        round_money(F.col("sales") / F.col("staff_numbers")).alias("sales_per_staff"),
+        rounded_ratio(F.col("sales"), F.col("staff_numbers")).alias("sales_per_staff"),
     )
 
 
 def customer_lifetime_sales(star: Star) -> DataFrame:
-    """Lifetime spend, lines and first and last active year per known customer."""
+    """Lifetime spend, lines and first and last active year per known customer.
+
+    A year too large for an integer counts as unknown.
+    """
     agg = star.sales_by_sale(fact_keys=["user_uuid"], date_keys=["year"])
     per_user = agg.where(F.col("user_uuid").isNotNull()).groupBy("user_uuid").agg(
         F.sum("sales").alias("sales"),
         F.sum("lines").alias("lines"),
-        F.min(F.col("year").cast("int")).alias("first_year"),
-        F.max(F.col("year").cast("int")).alias("last_year"),
+        F.min(F.col("year").try_cast("int")).alias("first_year"),
+        F.max(F.col("year").try_cast("int")).alias("last_year"),
     )
     known = per_user.join(distinct_keys(star.dim_users, "user_uuid"), "user_uuid", "left_semi")
     return known.select(

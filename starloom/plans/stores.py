@@ -29,8 +29,13 @@ RECORD_FIELDS = [f.name for f in STORE_RECORD.fields]
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` parses as a JSON object (a cut-short body does not)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when ``body`` is one JSON object: neither cut short nor followed by anything.
+
+    The parser stops after the first object, so the body must also be the only element of
+    an array around it.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _is_detail(log: DataFrame) -> Column:

@@ -77,16 +77,17 @@ def parse_sale_time_documents(documents: DataFrame, layout: str = "records") ->
         )
     if layout == "columns":
         by_field = F.from_json(F.col("value"), "map<string, map<string, string>>")
-        with_map = documents.select(source_file, by_field.alias("m"))
-        row_ids = F.array_distinct(
-            F.flatten(F.transform(F.map_values(F.col("m")), lambda inner: F.map_keys(inner)))
-        )
-        rows = with_map.select("source_file", "m", F.explode(row_ids).alias("row_id"))
-        return rows.select(
-            "source_file",
-            "row_id",
-            *[F.col("m")[c][F.col("row_id")].alias(c) for c in SALE_TIME_FIELDS],
-        )
+        none = F.expr("cast(map() as map<string, string>)")
+        cells = F.expr("cast(map() as map<string, array<string>>)")
+        for place, name in enumerate(SALE_TIME_FIELDS):  # each step meets every record once
+            before = F.array_repeat(F.lit(None).cast("string"), place)
+            cells = F.map_zip_with(
+                cells,
+                F.coalesce(by_field[name], none),
+                lambda _, row, cell: F.concat(F.coalesce(row, before), F.array(cell)),
+            )
+        rows = documents.select(source_file, F.explode(cells).alias("row_id", "row"))
+        return rows.select("source_file", "row_id", *[F.col("row")[i].alias(c) for i, c in enumerate(SALE_TIME_FIELDS)])
     raise ValueError(f"unknown layout {layout!r}")
 
 

@@ -12,7 +12,10 @@ again), so ``land_fetch_log`` writes the log once and later jobs read the writte
 
 from __future__ import annotations
 
+import contextlib
 import datetime as _dt
+import json
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +26,7 @@ Transport = Callable[[str, Mapping[str, str]], tuple[int, str]]
 
 COUNT_PATH = "/number_stores"
 DETAIL_PATH = "/store_details/{n}"
-RETRY_STATUSES = (429, 503)
+RETRY_STATUSES = (429, 500, 502, 503, 504, 599)
 
 
 def http_transport(timeout_s: float = 10.0) -> Transport:
@@ -55,31 +58,32 @@ def fetch_store_log(
     retry_statuses: tuple[int, ...] = RETRY_STATUSES,
     backoff_s: float = 0.5,
 ) -> DataFrame:
-    """Fetch the store count, then every store record in parallel; return the fetch log."""
+    """Fetch the store count, then every store record in parallel; return the fetch log.
+
+    Throttling, server errors and network errors (599) are tried again, each time after
+    twice the wait. Without a usable count there is nothing to fetch by, so that is an error.
+    """
     call = transport or http_transport()
     hdrs = dict(headers or {})
     base = base_url.rstrip("/")
 
     count_rows = []
-    number_stores = 0
+    number_stores = None
     for attempt in range(max_attempts):
         status, body = call(base + COUNT_PATH, hdrs)
         count_rows.append((attempt + 1, COUNT_PATH, None, status, _dt.datetime.now(), body))
         if status == 200:
-            import json
-
-            try:
+            with contextlib.suppress(ValueError, KeyError, TypeError):  # a body cut short is tried again
                 number_stores = int(json.loads(body)["number_stores"])
-            except (ValueError, KeyError, TypeError):
-                number_stores = 0
-            break
-        if status not in retry_statuses:
+                break
+        elif status not in retry_statuses:
             break
+        time.sleep(backoff_s * (2**attempt))
+    if number_stores is None:
+        raise RuntimeError(f"the store API gave no store count in {len(count_rows)} calls; last status {status}")
     first_detail_id = max_attempts + 1
 
     def fetch(batches):
-        import time
-
         import pandas as pd
 
         for batch in batches:

@@ -1,7 +1,9 @@
 """Frame operators and key checks on small hand-made tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.functions.business import rounded_ratio
 from starloom.operators.conform import conform, type_violations
 from starloom.operators.frames import (
     attach_grand_total,
@@ -65,10 +67,9 @@ def test_flag_duplicates_null_equal(spark):
 def test_flag_duplicates_hot_null_group(spark):
     rows = [(i, None) for i in range(500)] + [(1000, "z"), (1001, "y"), (1002, "y")]
     df = spark.createDataFrame(rows, "id int, a string").repartition(7)
-    for limit in (0, 10):
-        out = flag_duplicates(df, ["a"], broadcast_max_keys=limit)
-        assert out.count() == 503
-        assert sorted(r.id for r in out.where("NOT is_duplicate").collect()) == [1000]
+    out = flag_duplicates(df, ["a"])
+    assert out.count() == 503
+    assert sorted(r.id for r in out.where("NOT is_duplicate").collect()) == [1000]
 
 
 def test_next_event_gap_matches_closed_form(spark):
@@ -131,10 +132,20 @@ def test_conform_fail_mode_stops_the_job(spark):
 def test_orphan_repair_same_with_broadcast_and_shuffle(spark):
     fact = spark.createDataFrame([(i, k) for i, k in enumerate(["a", "b", None, "c", "b", "a"])], "id int, k string")
     dim = spark.createDataFrame([("a",), ("a",), ("c",), ("z",)], "k string")
-    for limit in (0, 1, 10):
-        fixed = {r.id: r.k for r in null_orphan_keys(fact, dim, "k", broadcast_max_keys=limit).collect()}
+    for limit in ("-1", "10m"):
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        fixed = {r.id: r.k for r in null_orphan_keys(fact, dim, "k").collect()}
         assert fixed == {0: "a", 1: None, 2: None, 3: "c", 4: None, 5: "a"}, limit
-        kept_ids = sorted(r.id for r in drop_orphans(fact, dim, "k", broadcast_max_keys=limit).collect())
+        kept_ids = sorted(r.id for r in drop_orphans(fact, dim, "k").collect())
         assert kept_ids == [0, 2, 3, 5], limit
-        orphan_ids = sorted(r.id for r in find_orphans(fact, dim, "k", broadcast_max_keys=limit).collect())
+        orphan_ids = sorted(r.id for r in find_orphans(fact, dim, "k").collect())
         assert orphan_ids == [1, 2, 4], limit
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_ratios_round_once(spark):
+    pairs = [("12.3449996", 1), ("12.345", 1), ("-12.345", 1), ("1", 8), ("5", 0), (None, 1)]
+    df = spark.createDataFrame(pairs, "a string, b int").select(F.col("a").cast("decimal(20,7)").alias("a"), "b")
+    assert [r[0] for r in df.select(rounded_ratio(F.col("a"), F.col("b"))).collect()] == [
+        12.34, 12.35, -12.35, 0.13, None, None,
+    ]

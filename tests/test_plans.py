@@ -3,15 +3,17 @@
 import pytest
 
 from starloom import jobs
+from starloom.plans.star import Star
 
 
 def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["load_users", "load_card_details", "load_products", "load_orders", "load_date_times"])
-def test_load_jobs_have_no_shuffle_and_no_python(spark, data_root, job):
-    plan = plan_text(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
+@pytest.mark.parametrize("table", ["users", "cards", "products", "orders", "dates"])
+def test_cleaners_have_no_shuffle_and_no_python(spark, data_root, table):
+    plan = plan_text(getattr(Star.from_dir(spark, f"{data_root}/sf0.01"), table))
+    assert "order_rows" in plan or table != "orders"
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
 
@@ -32,33 +34,12 @@ def test_reports_use_no_python_workers(spark, data_root, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def _depth(line):
-    stripped = line.lstrip(" :|+-")
-    return len(line) - len(stripped)
-
-
-def fact_scan_is_shuffled(plan: str, table: str = "order_rows.parquet") -> bool:
-    """True when some Exchange lies on the path from the root to the fact scan."""
-    lines = plan.splitlines()
-    for i, line in enumerate(lines):
-        if "Scan" in line and table in line:
-            depth = _depth(line)
-            for above in reversed(lines[:i]):
-                d = _depth(above)
-                if d < depth:
-                    if "Exchange" in above and "BroadcastExchange" not in above:
-                        return True
-                    depth = d
-    return False
-
-
-@pytest.mark.parametrize("job", ["repair_orphan_keys", "drop_orphan_orders", "find_orphan_sales"])
-def test_orphan_repairs_leave_the_fact_in_place(spark, data_root, job):
-    plan = plan_text(getattr(jobs, job)(spark, f"{data_root}/sf0.01"))
-    # The fact is read in several places (once for the orphan keys); every read that
-    # feeds the output rows must not cross an Exchange.
-    out_scan_lines = [line for line in plan.splitlines() if "order_rows.parquet" in line]
-    assert out_scan_lines
-    assert "BroadcastHashJoin" in plan
-    first_branch = plan.split("BroadcastExchange")[0]
-    assert not fact_scan_is_shuffled(first_branch + "\n")
+@pytest.mark.parametrize("job", ["repair_orphan_keys", "drop_orphan_orders", "find_orphan_sales", "duplicate_stores_audit"])
+def test_planning_repairs_and_audits_runs_nothing(spark, data_root, job):
+    spark.sparkContext.setJobGroup("planning", job)
+    getattr(jobs, job)(spark, f"{data_root}/sf0.01")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setJobGroup("tests", "tests")
+    # Reading the schema of a Parquet file is a job of one task; nothing else may run.
+    infos = [spark.sparkContext.statusTracker().getJobInfo(j) for j in started]
+    assert all(len(i.stageIds) == 1 for i in infos if i)

@@ -121,3 +121,18 @@ def test_distinct_customer_estimates_within_five_percent(spark, data_root):
         for r in rows:
             assert abs(r.distinct_customers - r.exact) <= 0.05 * r.exact
             assert (r.distinct_customers == 0) == (r.exact == 0)
+
+
+def test_an_odd_year_or_month_does_not_end_a_report(spark):
+    star = small_star(
+        spark,
+        [("s1", "u1", "c1", "A", "p", 1), ("s2", "u1", "c1", "A", "p", 2), ("s3", "u1", "c1", "A", "p", 3)],
+        [d("s1", "2020", "5"), d("s2", "20231105123", "5"), d("s3", "2020", "20231105123")],
+        [("p", Decimal("2.00"), "toys", "Light", True)],
+        [("A", "Kiosk", "GB", 3, "Town")],
+    )
+    assert {r.year: r.month for r in reports.best_month_per_year(star).collect()} == {
+        "2020": "20231105123", "20231105123": "5",
+    }
+    assert [(r.year, r.month) for r in reports.monthly_sales_growth(star).collect()] == [(2020, 5)]
+    assert [(r.first_year, r.last_year) for r in reports.customer_lifetime_sales(star).collect()] == [(2020, 2020)]

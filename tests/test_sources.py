@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom.plans import loads, stores
@@ -112,3 +113,30 @@ def test_document_tables_align_columns_by_name(spark, scratch):
     assert got.columns == list(documents.CARD_COLUMNS) + ["source_doc", "page_no"]
     rows = sorted((r.card_number, r.card_provider, r.expiry_date, r.source_doc, r.page_no) for r in got.collect())
     assert rows == [("1", "x", None, "a.pdf", 1), ("2", "y", None, "a.pdf", 2), ("3", "z", None, "b.pdf", 1)]
+
+
+def test_rest_fetch_survives_one_timeout_per_call(spark):
+    def transport(url, headers, seen={}):
+        # A made-up API whose first answer to every call is a time-out.
+        seen[url] = seen.get(url, 0) + 1
+        if seen[url] % 2:
+            return 599, ""
+        if url.endswith("/number_stores"):
+            return 200, '{"number_stores": 9}'
+        return 200, json.dumps({"index": int(url.rsplit("/", 1)[1])})
+
+    log = rest.fetch_store_log(spark, "https://stores.example", transport=transport, backoff_s=0)
+    assert log.where("status = 200 and store_number is not null").count() == 9
+
+
+def test_rest_fetch_without_a_count_is_an_error(spark):
+    with pytest.raises(RuntimeError, match="no store count"):
+        rest.fetch_store_log(spark, "https://stores.example", transport=lambda url, headers: (500, ""), backoff_s=0)
+
+
+def test_column_keyed_document_with_many_records(spark):
+    fields = {c: {str(n): f"{c}{n}" for n in range(i, 20000)} for i, c in enumerate(files.SALE_TIME_FIELDS[:5])}
+    docs = spark.createDataFrame([("a/b.json", json.dumps(fields))], "path string, value string")
+    rows = files.parse_sale_time_documents(docs, "columns")
+    assert rows.count() == 20000 and rows.where("date_uuid is not null").count() == 0
+    assert rows.where("row_id = 0").select(*files.SALE_TIME_FIELDS[:2]).first() == ("timestamp0", None)

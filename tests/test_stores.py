@@ -51,3 +51,9 @@ def test_upsert_into_current_table_in_batches(spark, data_root, scratch):
         current = stores.upsert_store_records(log.where(F.col("request_id") % 3 == part), wh)
     assert row_multiset(current.collect()) == whole
     assert row_multiset(stores.upsert_store_records(log, wh).collect()) == whole
+
+
+def test_only_a_single_json_object_is_a_record(spark):
+    bodies = ['{"a": 1}', ' {"a": [1, 2]} ', '{"a": 1} xyz', '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", "", None]
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert [bool(r[0]) for r in df.select(stores.is_json_object(F.col("body"))).collect()] == [True, True] + [False] * 6

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.plans import reports
 from starloom.plans.star import Star
 from starloom.sources.tables import ORDER_ROWS, read_source
@@ -85,3 +86,12 @@ def test_sale_time_documents_stream_picks_up_new_files_once(spark, data_root, sc
     run()
     expected = loads.load_date_times(raw)
     assert row_multiset(spark.read.parquet(sink).collect()) == row_multiset(expected.collect())
+
+
+def test_stream_jobs_read_folders_and_pick_up_new_files(spark, data_root, scratch):
+    raw = read_source(spark, f"{data_root}/sf0.001", "order_rows")
+    landing = f"{scratch}/raw/order_rows.parquet"
+    land_in_parts(raw.where("level_0 % 2 = 0"), landing, 2)
+    assert jobs.stream_order_ingest(spark, f"{scratch}/raw").count() == raw.where("level_0 % 2 = 0").count()
+    land_in_parts(raw.where("level_0 % 2 = 1"), landing, 2)
+    assert jobs.stream_order_ingest(spark, f"{scratch}/raw").count() == raw.count()
