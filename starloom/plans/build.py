@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starloom.operators.conform import WAREHOUSE_TYPES, conform, type_violations
 from starloom.plans.audits import conform_type_violations, key_violations
 from starloom.plans.star import TABLE_ORDER, Star
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import BUILD_DONE, Warehouse
 
 # Spark types of the warehouse columns (uuid and varchar columns are strings).
 SPARK_TYPES = {
@@ -31,7 +31,6 @@ SPARK_TYPES = {
 }
 
 VIOLATION_TABLES = ("key_violations", "type_violations")
-BUILD_DONE = "_build_done"
 
 
 def conform_table(df: DataFrame, table_name: str, mode: str = "report") -> DataFrame:
@@ -91,12 +90,14 @@ def build_star(
 ) -> DataFrame:
     """Write the star schema and its violations; return ``table_name, row_count``.
 
-    With ``resume`` the latest unfinished build continues (a finished one is reused);
-    otherwise a new build starts. ``stop_after`` raises ``StopAfter`` once that many
+    With ``resume`` the latest build continues (a finished one is reused) if it read the
+    same source files; otherwise a new build starts. ``stop_after`` raises ``StopAfter`` once that many
     tables are committed in this call, to exercise restarts.
     """
+    inputs = star.sources.fingerprint() if star.sources else "given"
     build_id = warehouse.latest_build() if resume else None
-    build_id = build_id or uuid.uuid4().hex
+    if not build_id or not build_id.endswith(f"-{inputs}"):
+        build_id = f"{uuid.uuid4().hex}-{inputs}"
     done = warehouse.committed(build_id)
     written = 0
 

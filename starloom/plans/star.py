@@ -26,6 +26,7 @@ from starloom.functions.business import line_sales
 from starloom.operators.integrity import drop_orphans, null_orphan_keys
 from starloom.plans import loads, stores
 from starloom.sources.tables import Sources
+from starloom.sources.warehouse import BUILD_DONE
 
 DIMENSION_KEYS = {
     "dim_users": "user_uuid",
@@ -69,8 +70,14 @@ class Star:
 
     @classmethod
     def from_warehouse(cls, spark: SparkSession, warehouse) -> "Star":
-        """The star as last committed by the star build (``sources.warehouse.Warehouse``)."""
-        tables = warehouse.read_many(TABLE_ORDER)
+        """The star of the last finished build (``sources.warehouse.Warehouse``).
+
+        All tables come from that one build, also while another is being written.
+        """
+        done = warehouse.committed().get(BUILD_DONE)
+        if done is None:
+            raise KeyError(f"no finished star build under {warehouse.root}")
+        tables = warehouse.read_many(TABLE_ORDER, done["build_id"])
         return cls(spark, None, orders=tables["dim_orders"], **tables)
 
     def _get(self, name: str, build):

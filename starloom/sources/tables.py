@@ -7,6 +7,7 @@ changes column types silently and Spark can prune columns at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
     DoubleType,
@@ -100,6 +101,12 @@ class Sources:
         self.spark = spark
         self.source_dir = source_dir
 
+    def fingerprint(self) -> str:
+        """Changes when a file of a source is added, removed or replaced; no content is read."""
+        tables = [f"{self.source_dir}/{name}.parquet" for name in SCHEMAS]
+        files = self.spark.read.format("binaryFile").load(tables).select("path", "modificationTime", "length")
+        return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return read_source(self.spark, self.source_dir, name)

@@ -34,6 +34,10 @@ COMMIT_SCHEMA = StructType(
 LAYOUT_VERSION = "3"
 
 
+# Commit that ends a star build; readers use builds that have it.
+BUILD_DONE = "_build_done"
+
+
 def state_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

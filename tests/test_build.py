@@ -4,6 +4,7 @@ import pytest
 
 from starloom.plans.build import StopAfter, build_star
 from starloom.plans.star import TABLE_ORDER, Star
+from starloom.sources.tables import SCHEMAS, read_source
 from starloom.sources.warehouse import Warehouse
 from tests.conftest import row_multiset
 
@@ -59,3 +60,23 @@ def test_reports_on_the_written_star_match_reports_from_sources(spark, data_root
         assert row_multiset(report(written).collect()) == row_multiset(report(fresh).collect()), report.__name__
     assert row_multiset(written.enriched_order_lines().collect()) == row_multiset(
         fresh.enriched_order_lines().collect())
+
+
+def test_restart_follows_new_input_and_readers_follow_finished_builds(spark, data_root, scratch):
+    for name in SCHEMAS:
+        read_source(spark, f"{data_root}/sf0.001", name).write.parquet(f"{scratch}/raw/{name}.parquet")
+    wh, source = Warehouse(spark, f"{scratch}/wh"), f"{scratch}/raw"
+
+    def lines(**options):
+        rows = build_star(spark, Star.from_dir(spark, source), wh, resume=True, **options).collect()
+        return {r.table_name: r.row_count for r in rows}["dim_orders"]
+
+    before = lines()
+    assert lines() == before and len({c.build_id for c in wh.commits().collect()}) == 1
+    more = read_source(spark, source, "order_rows").limit(100).cache()
+    assert more.count() == 100
+    more.write.mode("append").parquet(f"{source}/order_rows.parquet")
+    with pytest.raises(StopAfter):
+        lines(stop_after=6)
+    assert Star.from_warehouse(spark, wh).dim_orders.count() == before
+    assert lines() == before + 100 == Star.from_warehouse(spark, wh).dim_orders.count()
