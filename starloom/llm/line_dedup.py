@@ -2,8 +2,9 @@
 
 A line is the set of its words, ordered from rare to common. Two sets with a Jaccard
 similarity of at least ``s`` share ``k`` words among the first ``n - ceil(s * n) + k`` of
-each, so only those prefixes are joined; lengths and positions rule out most pairs, and
-those that share enough of their prefixes are compared in full. All steps are DataFrame expressions.
+each, so only those prefixes are joined; lengths, positions and 64-bit summaries of the
+sets rule out most pairs, and those that share enough of their prefixes are compared in
+full. All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -13,27 +14,30 @@ from pyspark.sql import functions as F
 
 from starloom.llm.tables import staged
 
-#: The frequency of a word is looked up by hash bucket (the most frequent word of the
-#: bucket counts), so that the order of all words fits into one constant of the plan. Any
-#: order is right; a finer one only leaves fewer candidates.
+#: Words are counted by hash bucket, so that the order of all words fits into one constant
+#: of the plan. Any order is right; a finer one only leaves fewer candidates.
 RARITY_BUCKETS = 1 << 16
 SHARED_IN_PREFIX = 2
 
 
 def line_words(line: Column) -> Column:
     """Words of a line, split at spaces, tabs and carriage returns, without empty ones."""
-    return F.array_remove(F.split(F.translate(line, "\t\r", "  "), " "), "")
+    for blank in "\t\r":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def rarity_levels(texts: DataFrame) -> str:
-    """A character from ``!`` (rare) to ``~`` for each hash bucket of words, by its frequency."""
-    words = texts.select(F.explode(line_words(F.translate("text", "\n", " "))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").alias("word")).agg(F.count("*").alias("n")).where("n > 2")
-    counts = counts.groupBy(_bucket(F.col("word")).alias("bucket")).agg(F.max("n").alias("n"))
-    level = F.least(F.lit(93), F.floor(4 * F.log2(F.coalesce("n", F.lit(0)) + 1))).cast("int")
+    """A level from 0 (rare) to 126 for each hash bucket of words, by its frequency.
+
+    The levels come as text, joined by commas, and stand in the top bits of a long.
+    """
+    words = texts.select(F.explode(line_words(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("word"))
+    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).agg(F.count("*").alias("n"))
+    level = F.least(F.lit(126), F.floor(4 * F.log2(F.coalesce("n", F.lit(0)) + 1))).cast("long")
     levels = texts.sparkSession.range(RARITY_BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left")
-    ordered = F.array_sort(F.collect_list(F.struct("id", F.char(level + 33).alias("level"))))
-    return levels.agg(F.array_join(ordered["level"], "")).first()[0]
+    ordered = F.array_sort(F.collect_list(F.struct("id", F.shiftleft(level, 56).cast("string").alias("level"))))
+    return levels.agg(F.array_join(ordered["level"], ",")).first()[0]
 
 
 def _bucket(hashed: Column) -> Column:
@@ -42,14 +46,21 @@ def _bucket(hashed: Column) -> Column:
 
 def ordered_words(line: Column, levels: str) -> Column:
     """Distinct words as numbers, rare ones first: a frequency level, then 56 bits of hash."""
-    table = F.encode(F.lit(levels), "UTF-8")
+    table = F.split(F.lit(levels), ",").cast("array<bigint>")
+    hashes = F.array_distinct(F.transform(line_words(line), lambda word: F.xxhash64(word)))
+    return F.sort_array(
+        F.transform(hashes, lambda h: F.get(table, _bucket(h)).bitwiseOR(h.bitwiseAND(2**56 - 1)))
+    )
 
-    def number(word: Column) -> Column:
-        hashed = F.xxhash64(word)
-        level = F.ascii(F.substring(table, _bucket(hashed) + 1, F.lit(1)).cast("string"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(hashed.bitwiseAND(2**56 - 1))
 
-    return F.sort_array(F.array_distinct(F.transform(line_words(line), number)))
+def _summary(words: Column) -> Column:
+    """64 bits, each set if a word of the set falls on it."""
+    one = F.lit(1).cast("long")
+    return F.aggregate(
+        words,
+        F.lit(0).cast("long"),
+        lambda bits, word: bits.bitwiseOR(F.call_function("shiftleft", one, word.bitwiseAND(63).cast("int"))),
+    )
 
 
 def similar_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -67,17 +78,18 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_i
     ).withColumn("doc_key", F.xxhash64("doc_id", "text"))
     levels = rarity_levels(rows)
     lines = rows.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    lines = lines.withColumn("words", ordered_words(F.col("words"), levels)).where(F.size("words") > 0)
+    lines = lines.where(F.col("words").rlike("[^ \t\r]")).withColumn("words", ordered_words(F.col("words"), levels))
     size = F.size("words")
     least = F.ceil(size * similarity - 1e-9).cast("int")
     lines = lines.select(
         F.xxhash64("words").alias("set"),
         F.struct("doc_id", "line", "doc_key").alias("place"),
         size.alias("size"),
+        _summary(F.col("words")).alias("bits"),
         F.transform(F.slice("words", 1, size - least + F.least(least, F.lit(SHARED_IN_PREFIX))), lambda word: F.hash(word)).alias("prefix"),
     )
     lines = staged(lines, "lines")
-    sets = lines.groupBy("set").agg(F.first("size").alias("size"), F.first("prefix").alias("prefix"))
+    sets = lines.groupBy("set").agg(*[F.first(c).alias(c) for c in ("size", "bits", "prefix")])
     pairs = staged(_candidates(sets, similarity), "line-pairs")
     firsts = lines.groupBy("set").agg(F.min("place").alias("place"))
     words = _words_of(rows, firsts, pairs, levels)
@@ -95,21 +107,26 @@ def similar_lines(docs: DataFrame, similarity: float = 0.8, id_col: str = "doc_i
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets whose prefixes meet and whose lengths and positions allow the overlap.
+    """Pairs of sets whose prefixes meet and whose lengths, positions and summaries allow
+    the overlap.
 
+    Each bit that only one summary has stands for at least one word that only its set has.
     Prefixes hold 32-bit hashes of words; two words that agree in them only make one more
     pair to compare.
     """
-    heads = sets.select("set", "size", F.posexplode("prefix").alias("at", "word"))
+    heads = sets.select("set", "size", "bits", F.posexplode("prefix").alias("at", "word"))
     a = heads.select(*[F.col(c).alias(f"a_{c}") for c in heads.columns])
     b = heads.select(*[F.col(c).alias(f"b_{c}") for c in heads.columns])
     most = F.least("a_at", "b_at") + F.least(F.col("a_size") - F.col("a_at"), F.col("b_size") - F.col("b_at"))
     needed = (F.col("a_size") + F.col("b_size")) * (similarity / (1 + similarity))
+    only_a = F.bit_count(F.col("a_bits").bitwiseAND(F.bitwise_not("b_bits")))
+    only_b = F.bit_count(F.col("b_bits").bitwiseAND(F.bitwise_not("a_bits")))
     return (
         a.join(b, F.col("a_word") == F.col("b_word"))
         .where(F.col("a_set") < F.col("b_set"))
         .where(F.least("a_size", "b_size") >= similarity * F.greatest("a_size", "b_size") - 1e-9)
         .where(most >= needed - 1e-9)
+        .where(F.least(F.col("a_size") - only_a, F.col("b_size") - only_b) >= needed - 1e-9)
         .groupBy(F.col("a_set").alias("a"), F.col("b_set").alias("b"))
         .agg(F.count("*").alias("shared"), F.min(F.least("a_size", "b_size")).alias("size"))
         .where(F.col("shared") >= F.least(F.lit(SHARED_IN_PREFIX), F.ceil(F.col("size") * similarity - 1e-9)))
