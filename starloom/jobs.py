@@ -27,38 +27,39 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
 # -- loads -------------------------------------------------------------------------------------
 
 
-def _load(spark: SparkSession, source_dir: str, load_name: str, loaded: DataFrame) -> DataFrame:
+def _load(spark: SparkSession, source_dir: str, load_name: str) -> DataFrame:
+    loaded = _star(spark, source_dir).with_source_text(build.LOAD_TABLES[load_name])
     return build.load_table(spark, loaded, Warehouse(spark, state_dir(spark, "loads", source_dir)), load_name)
 
 
 def load_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the customer table and replace the customer table of the warehouse."""
-    return _load(spark, source_dir, "users", _star(spark, source_dir).users)
+    return _load(spark, source_dir, "users")
 
 
 def load_card_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the extracted card rows and replace the card table."""
-    return _load(spark, source_dir, "card_details", _star(spark, source_dir).cards)
+    return _load(spark, source_dir, "card_details")
 
 
 def load_store_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Turn the store fetch log into the store table and replace it."""
-    return _load(spark, source_dir, "store_details", _star(spark, source_dir).stores)
+    return _load(spark, source_dir, "store_details")
 
 
 def load_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the product catalog and replace the product table."""
-    return _load(spark, source_dir, "products", _star(spark, source_dir).products)
+    return _load(spark, source_dir, "products")
 
 
 def load_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the order lines (orphans kept) and replace the loaded fact table."""
-    return _load(spark, source_dir, "orders", _star(spark, source_dir).orders)
+    return _load(spark, source_dir, "orders")
 
 
 def load_date_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean the sale-time records and replace the sale-time table."""
-    return _load(spark, source_dir, "date_times", _star(spark, source_dir).dates)
+    return _load(spark, source_dir, "date_times")
 
 
 def product_weights_kg(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ writes the violations), ``null`` replaces it with NULL, ``fail`` stops the job.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.business import UUID_PATTERN
+from starloom.functions.text import BLANK_PATTERN, MISSING_MARKERS_PATTERN
 
 # column -> (warehouse type, maximum length in characters or None)
 Spec = Mapping[str, tuple[str, int | None]]
@@ -71,37 +71,66 @@ WAREHOUSE_TYPES: dict[str, dict[str, tuple[str, int | None]]] = {
 }
 
 
-def _problem(c: Column, kind: str, max_len: int | None, cast_from_text: bool) -> Column:
+# Columns that the load jobs parse from text (or narrow from a wider number).
+PARSED_COLUMNS: dict[str, tuple[str, ...]] = {
+    "dim_orders": ("product_quantity",),
+    "dim_users": ("date_of_birth", "join_date"),
+    "dim_store_details": ("longitude", "latitude", "staff_numbers", "opening_date"),
+    "dim_products": ("product_price", "date_added"),
+    "dim_date_times": (),
+    "dim_card_details": ("date_payment_confirmed",),
+}
+
+_TEXT = "_text_"
+
+
+def keep_source_text(raw: DataFrame, table_name: str) -> DataFrame:
+    """Add a copy of each parsed column's source text, which the load jobs pass through."""
+    texts = {_TEXT + c: F.col(c).cast("string") for c in PARSED_COLUMNS[table_name]}
+    return raw.withColumns(texts) if texts else raw
+
+
+def source_texts(df: DataFrame) -> list[str]:
+    """Names of the source-text columns of ``df``."""
+    return [c for c in df.columns if c.startswith(_TEXT)]
+
+
+def _unreadable(df: DataFrame, col: str) -> Column:
+    """True where ``col`` is NULL although its source text holds a value."""
+    if _TEXT + col not in df.columns:
+        return F.lit(False)
+    text = F.col(_TEXT + col)
+    missing = text.isNull() | text.rlike(MISSING_MARKERS_PATTERN) | text.rlike(BLANK_PATTERN)
+    return F.col(col).isNull() & ~missing
+
+
+def _problem(c: Column, kind: str, max_len: int | None) -> Column:
     """Name of the failed check for a non-null value, else NULL."""
-    checks: list[tuple[Column, str]] = []
     if kind == "uuid":
-        checks.append((~c.rlike(UUID_PATTERN), "not_uuid"))
-    elif kind == "varchar" and max_len is not None:
-        checks.append((F.length(c) > max_len, f"longer_than_{max_len}"))
-    elif cast_from_text:
-        checks.append((c.try_cast(kind).isNull(), f"not_{kind.split('(')[0]}"))
-    expr = F.lit(None).cast("string")
-    for cond, name in reversed(checks):
-        expr = F.when(c.isNotNull() & cond, F.lit(name)).otherwise(expr)
-    return expr
-
-
-def type_violations(
-    df: DataFrame, table_name: str, spec: Spec, cast_from_text: bool = False
-) -> DataFrame:
+        return F.when(~c.rlike(UUID_PATTERN), F.lit("not_uuid"))
+    if kind == "varchar" and max_len is not None:
+        return F.when(F.length(c) > max_len, F.lit(f"longer_than_{max_len}"))
+    return F.lit(None).cast("string")
+
+
+def type_violations(df: DataFrame, table_name: str, spec: Spec) -> DataFrame:
     """Distinct failing values per column: ``table_name, column_name, value, problem, rows``.
 
-    One scan of ``df``: each row yields an array of its failures, which is exploded and
-    counted (a partial aggregation, so a repeated bad value costs one row per task).
+    A value fails if it breaks the type or length of its column, or if its source text
+    could not be read as that type (see ``keep_source_text``). One scan of ``df``: each row
+    yields an array of its failures, which is exploded and counted (a partial aggregation,
+    so a repeated bad value costs one row per task).
     """
-    items = [
-        F.struct(
-            F.lit(col).alias("column_name"),
-            F.col(col).cast("string").alias("value"),
-            _problem(F.col(col), kind, n, cast_from_text).alias("problem"),
-        )
-        for col, (kind, n) in spec.items()
-        if col in df.columns
+
+    def failure(col: str, value: Column, problem: Column) -> Column:
+        return F.struct(F.lit(col).alias("column_name"), value.cast("string").alias("value"), problem.alias("problem"))
+
+    present = {col: kind for col, kind in spec.items() if col in df.columns}
+    items = [failure(col, F.col(col), _problem(F.col(col), kind, n)) for col, (kind, n) in present.items()]
+    items += [
+        failure(col, F.col(_TEXT + col), F.when(_unreadable(df, col), F.lit(f"not_{kind.split('(')[0]}")))
+        for col, (kind, _) in present.items()
+        if _TEXT + col in df.columns
     ]
     if not items:
         return df.sparkSession.createDataFrame(
@@ -117,25 +146,23 @@ def type_violations(
 
 
 def conform(df: DataFrame, spec: Spec, mode: str = "report") -> DataFrame:
-    """Apply the checks of ``spec`` to ``df``; see the module docstring for ``mode``."""
-    if mode == "report":
-        return df
+    """Apply the checks of ``spec`` to ``df``; see the module docstring for ``mode``.
+
+    Source-text columns are checked too and then dropped. An unreadable value is NULL in
+    every mode but ``fail``, which stops the job.
+    """
+    if mode not in ("report", "null", "fail"):
+        raise ValueError(f"unknown mode {mode!r}")
     out = {}
     for col, (kind, n) in spec.items():
-        if col not in df.columns:
+        if mode == "report" or col not in df.columns:
             continue
         c = F.col(col)
-        bad = _problem(c, kind, n, cast_from_text=False).isNotNull()
+        bad = _problem(c, kind, n).isNotNull()
         if mode == "null":
             out[col] = F.when(~bad, c)
-        elif mode == "fail":
-            out[col] = F.when(
-                bad, F.raise_error(F.concat(F.lit(f"{col} fails its warehouse type: "), c.cast("string")))
-            ).otherwise(c)
         else:
-            raise ValueError(f"unknown mode {mode!r}")
-    return df.withColumns(out) if out else df
-
-
-def merge_reports(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
+            value = F.coalesce(c.cast("string"), F.col(_TEXT + col)) if _TEXT + col in df.columns else c.cast("string")
+            error = F.raise_error(F.concat(F.lit(f"{col} fails its warehouse type: "), value))
+            out[col] = F.when(bad | _unreadable(df, col), error).otherwise(c)
+    return (df.withColumns(out) if out else df).drop(*source_texts(df))

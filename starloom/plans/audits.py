@@ -136,19 +136,6 @@ def cleaning_rejects(star: Star) -> DataFrame:
 
 
 def conform_type_violations(star: Star) -> DataFrame:
-    """Values of the loaded tables that fail their warehouse type or length."""
-    src = star.sources
-    frames = {
-        "dim_users": star.users,
-        "dim_card_details": star.cards,
-        "dim_store_details": star.stores,
-        "dim_products": star.products,
-        "dim_date_times": star.dates,
-        "dim_orders": star.orders,
-    }
-    raw_quantity = src.order_rows.select(F.col("product_quantity").cast("string").alias("product_quantity"))
-    parts = [type_violations(frames[t], t, WAREHOUSE_TYPES[t]) for t in frames]
-    parts.append(
-        type_violations(raw_quantity, "dim_orders", {"product_quantity": ("smallint", None)}, cast_from_text=True)
-    )
-    return _union(parts)
+    """Values of the loaded tables that fail their warehouse type or length, unreadable
+    source texts (impossible dates, quantities outside smallint) included."""
+    return _union([type_violations(star.with_source_text(t), t, spec) for t, spec in WAREHOUSE_TYPES.items()])

@@ -33,6 +33,7 @@ from starloom.functions.text import (
     parse_count,
     strip_prefix,
 )
+from starloom.operators.conform import source_texts
 from starloom.operators.frames import (
     all_null,
     fill_nulls,
@@ -132,9 +133,9 @@ def marked_products(
     name = F.col("product_name")
     df = mark_reject(df, name.isNotNull() & name.isin(list(deleted_names)), "deleted_name")
     return df.select(
-        "row_index", "product_name", "product_price", "weight", "category", "EAN",
+        F.col("row_index").try_cast("bigint").alias("row_index"), "product_name", "product_price", "weight", "category", "EAN",
         "date_added", "uuid", "still_available", "product_code", "weight_class",
-        *([c for c in df.columns if c == "_reject"]),
+        "_reject", *source_texts(df),
     )
 
 
@@ -194,6 +195,7 @@ def load_orders(raw: DataFrame) -> DataFrame:
         F.col("store_code"),
         F.col("product_code"),
         F.col("product_quantity").try_cast("smallint").alias("product_quantity"),
+        *source_texts(raw),
     )
 
 
@@ -208,7 +210,7 @@ STORE_TEXT_COLUMNS = (
 def marked_stores(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Clean one raw record per store (see ``plans.stores.store_records``)."""
     text = list(STORE_TEXT_COLUMNS)
-    df = records.select("index", *text)
+    df = records.select("index", *text, *source_texts(records))
     df = map_columns(
         df,
         lambda c: F.when(~c.rlike(MISSING_MARKERS_PATTERN) & ~c.rlike(BLANK_PATTERN), c),
@@ -236,6 +238,7 @@ def marked_stores(records: DataFrame, date_formats: Sequence[str] = DATE_FORMATS
     return df.select(
         "index", "address", "longitude", "store_code", "staff_numbers", "opening_date",
         "store_type", "latitude", "country_code", "continent", "locality", "_reject",
+        *source_texts(df),
     )
 
 

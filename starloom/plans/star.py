@@ -8,10 +8,10 @@ warehouse) and offers the joins every report shares. Join strategy:
   statistics, and again from measured shuffle sizes under adaptive execution) is below
   ``spark.sql.autoBroadcastJoinThreshold``, and falls back to a shuffle join above it.
   A cleaned catalog is never larger than its source file, so the estimate is a bound.
-* Sale times, customers and cards grow with the fact. They are joined by shuffle, and
-  reports aggregate the fact to the join key *before* the join (``sales_by_sale``): the
-  partial aggregation runs before the shuffle, so a sale id or customer holding a third
-  of all lines becomes one row per task, and only one row per key crosses the network.
+* Sale times, customers and cards grow with the fact and are joined by shuffle. Sales
+  reports (``sales_by_sale``) move the fact once, to join sale times, and then aggregate by
+  their own keys; adaptive execution can split a hot sale id or store in those joins,
+  because the aggregation shuffles its partial sums afterwards.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.business import line_sales
+from starloom.operators.conform import keep_source_text
 from starloom.operators.integrity import drop_orphans, null_orphan_keys
 from starloom.plans import loads, stores
 from starloom.sources.tables import Sources
@@ -114,6 +115,23 @@ class Star:
         """The fact as loaded, orphan keys still in place."""
         return self._get("orders", lambda: loads.load_orders(self.sources.order_rows))
 
+    def with_source_text(self, table_name: str) -> DataFrame:
+        """A loaded table that also holds the source text of its parsed columns, so that a
+        check can tell unreadable values from missing ones. A table that was given comes
+        as it is."""
+        given = "orders" if table_name == "dim_orders" else table_name
+        if given in self._given:
+            return self._given[given]
+        load, raw = {
+            "dim_users": lambda: (loads.load_users, self.sources.user_records),
+            "dim_card_details": lambda: (loads.load_card_details, self.sources.card_rows),
+            "dim_store_details": lambda: (loads.load_store_details, self.store_records),
+            "dim_products": lambda: (loads.load_products, self.sources.product_rows),
+            "dim_date_times": lambda: (loads.load_date_times, self.sources.sale_time_rows),
+            "dim_orders": lambda: (loads.load_orders, self.sources.order_rows),
+        }[table_name]()
+        return load(keep_source_text(raw, table_name))
+
     # -- the star build ----------------------------------------------------------------
 
     @cached_property
@@ -190,26 +208,17 @@ class Star:
         ``fact_keys`` may name fact, product and store columns. Returns the keys with
         ``sales`` (exact decimal), ``units`` and ``lines``.
 
-        The fact is aggregated per ``(date_uuid, fact_keys)`` before it meets the
-        sale-time dimension, which is itself counted per ``(date_uuid, date_keys)``; the
-        join then multiplies partial sums by the number of matching sale-time rows.
+        The sale-time join comes last, so that no report groups by the key of the join
+        before it: Spark would keep that join's layout and leave its hot keys in one task.
         """
         lines = self.priced_lines(product_cols)
         if store_cols is not None:
             lines = self.store_lines(lines, store_cols)
-        per_sale = lines.groupBy("date_uuid", *fact_keys).agg(
-            F.sum("line_sales").alias("_s"),
-            F.sum("product_quantity").alias("_u"),
-            F.count(F.lit(1)).alias("_n"),
-        )
-        times = self.dim_date_times.groupBy("date_uuid", *date_keys).agg(
-            F.count(F.lit(1)).alias("_m")
-        )
-        joined = per_sale.join(times, "date_uuid")
-        return joined.groupBy(*fact_keys, *date_keys).agg(
-            F.sum(F.col("_s") * F.col("_m")).alias("sales"),
-            F.sum(F.col("_u") * F.col("_m")).alias("units"),
-            F.sum(F.col("_n") * F.col("_m")).alias("lines"),
+        times = self.dim_date_times.select("date_uuid", *date_keys)
+        return lines.join(times, "date_uuid").groupBy(*fact_keys, *date_keys).agg(
+            F.sum("line_sales").alias("sales"),
+            F.sum("product_quantity").alias("units"),
+            F.count(F.lit(1)).alias("lines"),
         )
 
     def enriched_order_lines(self) -> DataFrame:

@@ -95,19 +95,30 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the six raw sources under one folder."""
+    """The six raw sources: snapshots under one folder, or frames from any reader.
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    ``frames`` are named like the snapshots (``product_rows=...``) and take their place.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.source_dir = source_dir
+        self.frames = frames
 
     def fingerprint(self) -> str:
-        """Changes when a file of a source is added, removed or replaced; no content is read."""
-        tables = [f"{self.source_dir}/{name}.parquet" for name in SCHEMAS]
+        """Changes when a file of a source is added, removed or replaced; no content is read.
+
+        Frames from other readers don't take part.
+        """
+        tables = [f"{self.source_dir}/{name}.parquet" for name in SCHEMAS if name not in self.frames]
+        if not tables:
+            return "given"
         files = self.spark.read.format("binaryFile").load(tables).select("path", "modificationTime", "length")
         return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
+            if name in self.frames:
+                return self.frames[name]
             return read_source(self.spark, self.source_dir, name)
         raise AttributeError(name)

@@ -1,10 +1,12 @@
 """The star build writes committed tables and resumes after a stop to the same result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.plans.build import StopAfter, build_star
 from starloom.plans.star import TABLE_ORDER, Star
-from starloom.sources.tables import SCHEMAS, read_source
+from starloom.sources import files
+from starloom.sources.tables import SCHEMAS, Sources, read_source
 from starloom.sources.warehouse import Warehouse
 from tests.conftest import row_multiset
 
@@ -80,3 +82,18 @@ def test_restart_follows_new_input_and_readers_follow_finished_builds(spark, dat
         lines(stop_after=6)
     assert Star.from_warehouse(spark, wh).dim_orders.count() == before
     assert lines() == before + 100 == Star.from_warehouse(spark, wh).dim_orders.count()
+
+
+def test_build_from_other_readers_equals_the_build_from_snapshots(spark, data_root, scratch):
+    source = f"{data_root}/sf0.001"
+    products = read_source(spark, source, "product_rows")
+    products.select([F.col(c).cast("string") for c in products.columns]).write.option("header", True).option(
+        "escape", '"').csv(f"{scratch}/csv")
+    frames = {name: read_source(spark, source, name) for name in SCHEMAS}
+    frames["product_rows"] = files.read_csv_table(spark, f"{scratch}/csv")
+    star = Star(spark, Sources(spark, **frames))
+    given, whole = Warehouse(spark, f"{scratch}/given"), Warehouse(spark, f"{scratch}/whole")
+    build_star(spark, star, given)
+    build_star(spark, Star.from_dir(spark, source), whole)
+    for name in WRITTEN:
+        assert table_rows(given, name) == table_rows(whole, name), name

@@ -104,6 +104,22 @@ def test_channel_and_repair_under_skew(shuffle_only):
     assert sum(r.user_uuid is None for r in fixed) == sum(o[1] is None or o[1] not in known_users for o in orders)
 
 
+def test_sales_by_store_splits_the_hot_store(shuffle_only):
+    """No store holds its join's layout for the aggregation, so its partition can be split."""
+    orders, dates, products, stores, users = rows = made_up_star_rows(n=20000)
+    report = reports.sales_by_store(star_of(shuffle_only, *rows))
+    got = {r.store_code: r.total_sales for r in report.collect()}
+    price, times, want = {p[0]: p[1] for p in products}, defaultdict(int), defaultdict(Decimal)
+    for d in dates:
+        times[d[7]] += 1
+    for o in orders:
+        if o[4] in price and times[o[0]]:
+            want[o[3]] += o[5] * price[o[4]] * times[o[0]]
+    assert got == {store: float(round(v, 2)) for store, v in want.items()}
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true) [store_code" in plan, plan
+
+
 def test_duplicate_flags_under_skew(shuffle_only):
     rows = [(i, None if i % 3 else "k", i % 2) for i in range(2000)]
     df = shuffle_only.createDataFrame(rows, "id int, a string, b int").repartition(6)
