@@ -17,6 +17,29 @@ from pyspark.sql import functions as F
 from starloom.llm.tables import staged
 
 LEAST_VARIANCE = 1e-4
+BLOCK_WORDS = 200
+
+
+def _distinct_share(words: Column) -> Column:
+    """Mean share of distinct words over all blocks of ``BLOCK_WORDS`` words.
+
+    A whole text repeats more of its words the longer it is; blocks of one length don't.
+    The last block ends with the text and may overlap the one before it. Only a text
+    shorter than a block is measured as it is.
+    """
+
+    def share(words: Column) -> Column:
+        size = F.size(words)
+        last = F.greatest(size - BLOCK_WORDS, F.lit(0)) + 1
+        starts = F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(BLOCK_WORDS))
+        distinct = F.transform(
+            starts, lambda at: F.size(F.array_distinct(F.slice(words, F.least(at, last), F.lit(BLOCK_WORDS))))
+        )
+        total = F.aggregate(distinct, F.lit(0), lambda total, n: total + n)
+        return total / (F.size(starts) * F.least(F.greatest(size, F.lit(1)), F.lit(BLOCK_WORDS)))
+
+    # As the element of an array, the words are split once and not again for each block.
+    return F.transform(F.array(words), share)[0]
 
 
 def text_traits(text: Column) -> dict[str, Column]:
@@ -27,7 +50,7 @@ def text_traits(text: Column) -> dict[str, Column]:
     plain = F.length(F.translate(text, "%$#&*@{}[]<>|\\/=_~^0123456789", ""))
     return {
         "tokens": n_words.cast("long"),
-        "distinct_words": F.size(F.array_distinct(words)) / F.greatest(n_words, F.lit(1)),
+        "distinct_words": _distinct_share(words),
         "symbols": F.sqrt(1 - plain / F.greatest(F.length(text), F.lit(1))),
         "word_length": F.least(F.length(text) / F.greatest(n_words, F.lit(1)) / 20, F.lit(1.0)),
     }

@@ -88,6 +88,18 @@ def test_rates_meet_the_targets(spark):
     assert document_rates(docs.where("false"), labelled, {"good": 1}).count() == 0
 
 
+def test_long_prose_is_as_good_as_short_prose(spark):
+    pick = random.Random(4)
+    vocabulary = [f"word{n}" for n in range(600)]
+    prose = lambda words: " ".join(pick.choices(vocabulary, k=words))
+    good = [(n, prose(200 + 5 * n)) for n in range(60)]
+    poor = [(100 + n, " ".join(pick.choices(vocabulary[:60], k=200 + 5 * n))) for n in range(60)]
+    docs = spark.createDataFrame([*good, *poor, (500, prose(30_050))], "doc_id long, text string")
+    labelled = docs.where("doc_id < 500").select("doc_id", F.when(F.col("doc_id") < 100, "good").otherwise("poor").alias("domain"))
+    found = document_rates(docs, labelled, {"good": 0.95, "poor": 0.05}).where("doc_id = 500").first()
+    assert found.tokens == 30_050 and found.domains["good"] > 0.99
+
+
 def test_pieces_hold_the_tokenizers_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
