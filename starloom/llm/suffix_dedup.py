@@ -9,7 +9,10 @@ the ``ANCHOR`` bytes in it with the least hash. Equal windows have equal anchors
 3. fragments that share an anchor but differ are indexed, sharded by anchor. A new batch
    gets suffix arrays over its windows, which are scanned against those of each existing
    level; levels of equal size are merged, so a window is rewritten a logarithmic number
-   of times as batches arrive.
+   of times as batches arrive;
+4. an anchor that occurs very often, as in a passage that many documents share, would fill
+   its shard. The windows of its fragments are counted one by one instead, by their digest,
+   which spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -18,13 +21,15 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.tables import on_spread_key, staged
 
 ANCHOR = 128
 FRAGMENTS_PER_SHARD = 256
+FRAGMENTS_AT_ONCE = 256
 _MIX, _STEP = np.uint64(0xBF58476D1CE4E5B9), 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -93,16 +98,50 @@ def _cut_fragments(span: int):
                     if m["varied"]:
                         data = (text.as_py() or "").encode() if data is None else data
                         end = m["first"] + m["windows"] + span - 1
-                        rows.append((m["anchor"], m["content"], m["times"], data[m["first"] : end]))
-            columns = list(zip(*rows)) or [[], [], [], []]
+                        rows.append((m["anchor"], m["content"], m["times"], m["crowded"], data[m["first"] : end]))
+            columns = list(zip(*rows)) or [[], [], [], [], []]
+            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
-                ["anchor", "content", "times", "bytes"],
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["anchor", "content", "times", "crowded", "bytes"]
             )
 
     return run
 
 
+def _digest_windows(span: int):
+    def run(batches):
+        for batch in (whole.slice(at, FRAGMENTS_AT_ONCE) for whole in batches for at in range(0, len(whole), FRAGMENTS_AT_ONCE)):
+            texts = batch.column("bytes").to_pylist()
+            counts = [len(t) - span + 1 for t in texts]
+            digests = [xxhash.xxh3_128_digest(t[i : i + span]) for t, n in zip(texts, counts) for i in range(n)]
+            columns = [np.repeat(batch.column(c).to_numpy(), counts) for c in ("anchor", "content", "copies")]
+            places = np.concatenate([np.arange(n) for n in counts])
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, columns), pa.array(places), pa.array(digests, pa.binary())],
+                ["anchor", "content", "copies", "at", "window"],
+            )
+
+    return run
+
+
+def repeated_windows(fragments: DataFrame, span: int) -> DataFrame:
+    """Windows that occur more than once in distinct fragments (``anchor``, ``content``,
+    ``bytes``, ``copies``), as runs ``f`` within their fragments.
+
+    Windows meet by their 128-bit digest and are counted before they are shuffled, so no
+    task holds all fragments of an anchor.
+    """
+    windows = fragments.select("anchor", "content", "copies", "bytes").mapInArrow(
+        _digest_windows(span), "anchor long, content long, copies long, at long, window binary"
+    )
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("n")).where("n > 1").select("window")
+    found = on_spread_key(windows, repeated, "window").select("anchor", "content", "at").distinct()
+    in_order = Window.partitionBy("anchor", "content").orderBy("at")
+    runs = found.withColumn("run", F.col("at") - F.row_number().over(in_order)).groupBy("anchor", "content", "run")
+    runs = runs.agg(F.min("at").alias("first"), F.count("*").alias("windows"))
+    return runs.select(F.struct("anchor", "content", "first", "windows").alias("f"))
+
+
 LEVEL = (
     "shard long, text binary, starts array<long>, anchors array<long>, contents array<long>, suffixes array<long>,"
     " found array<struct<anchor: long, content: long, first: long, windows: long>>"
@@ -260,6 +299,7 @@ def remove_repeats(
     span: int = 400,
     batches: int = 3,
     keep_text: bool = False,
+    crowd: int = FRAGMENTS_PER_SHARD,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -269,7 +309,8 @@ def remove_repeats(
     gives one row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
     runs), ``kept_sha256`` and, with ``keep_text``, the remaining bytes as ``kept``. A null
     text counts as empty. Repeated rows repeat each other's text. ``batches`` is the number
-    of parts in which the corpus is added to the index; the result doesn't depend on it.
+    of parts in which the corpus is added to the index, and an anchor that occurs more than
+    ``crowd`` times is left to ``repeated_windows``; the result doesn't depend on either.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("doc_key", F.xxhash64("doc_id", "text"))
@@ -281,11 +322,11 @@ def remove_repeats(
         marks.groupBy("anchor")
         .agg(F.sum("times").alias("n"), (F.min("content") != F.max("content")).alias("varied"))
         .where("n > 1")
-        .drop("n")
+        .select("anchor", "varied", (F.col("n") > crowd).alias("crowded"))
     )
     shared = on_spread_key(marks, recurring, "anchor")
     per_document = shared.groupBy("doc_key").agg(
-        F.collect_list(F.struct("first", "windows", "times", "anchor", "content", "varied")).alias("marks")
+        F.collect_list(F.struct("first", "windows", "times", "anchor", "content", "varied", "crowded")).alias("marks")
     )
     untouched = F.col("marks").isNull()
     texts = rows.join(per_document, "doc_key", "left").select(
@@ -299,9 +340,11 @@ def remove_repeats(
     texts = staged(texts, "repeat-candidates")
     candidates = texts.where("marks is not null")
     pieces = candidates.select("text", "marks").mapInArrow(
-        _cut_fragments(span), "anchor long, content long, times int, bytes binary"
+        _cut_fragments(span), "anchor long, content long, times int, crowded boolean, bytes binary"
     )
-    pieces = staged(pieces.groupBy("anchor", "content", "bytes").agg(F.sum("times").alias("copies")), "fragments")
+    pieces = pieces.groupBy("anchor", "content", "crowded", "bytes").agg(F.sum("times").alias("copies"))
+    pieces = staged(pieces, "fragments")
+    crowded, pieces = pieces.where("crowded"), pieces.where("not crowded")
     index = SuffixIndex(span, max(1, pieces.count() // FRAGMENTS_PER_SHARD))
     found = []
     for number in range(batches):
@@ -311,6 +354,7 @@ def remove_repeats(
         repeats = repeats.union(table.select("found"))
     repeats = (
         repeats.select(F.explode("found").alias("f"))
+        .union(repeated_windows(crowded, span))
         .groupBy("f.anchor", "f.content")
         .agg(F.collect_set(F.struct("f.first", "f.windows")).alias("runs"))
     )

@@ -12,7 +12,7 @@ from starloom.llm.embedding_dedup import embedding_duplicates
 from starloom.llm.exact_dedup import chunk_ends, exact_duplicates
 from starloom.llm.line_dedup import similar_lines
 from starloom.llm.simhash import BKTrees, fingerprint, simhash_duplicates
-from starloom.llm.suffix_dedup import remove_repeats
+from starloom.llm.suffix_dedup import SuffixIndex, remove_repeats
 from starloom.llm.tables import connected_components
 
 DOCS = "doc_id long, text string, chunks string, row int"
@@ -142,11 +142,26 @@ def test_repeats_are_removed_bytewise(docs):
         gone = np.cumsum(gone)[:-1] > 0
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         want[doc_id, len(data), int(gone.sum()), int((np.diff([0, *gone]) == 1).sum()), kept] += 1
-    for batches in (1, 4):
-        found = remove_repeats(docs, span=span, batches=batches, keep_text=True).collect()
+    for options in ({"batches": 1}, {"batches": 4}, {"crowd": 1}):
+        found = remove_repeats(docs, span=span, keep_text=True, **options).collect()
         assert Counter((r[0], r[1], r[2], r[3], bytes(r.kept)) for r in found) == want
 
 
+def test_no_task_indexes_a_passage_that_many_documents_share(spark, monkeypatch):
+    passage, most = prose(20, 60)[:150], []
+    rows = [(n, prose(100 + n, 40) + passage + prose(900 + n, 40)) for n in range(100)]
+    docs, add = spark.createDataFrame(rows, "doc_id long, text string"), SuffixIndex.add
+
+    def watched(self, batch):
+        most.extend(r["count"] for r in batch.groupBy("anchor").count().collect())
+        return add(self, batch)
+
+    monkeypatch.setattr(SuffixIndex, "add", watched)
+    found = remove_repeats(docs, span=140, batches=1, keep_text=True, crowd=20).collect()
+    assert max(most, default=0) <= 20 and len(found) == 100
+    assert all(passage.encode() not in r.kept and r.n_removed >= len(passage.encode()) for r in found)
+
+
 def test_similar_lines(spark):
     line = "alpha beta gamma delta epsilon zeta eta theta iota kappa".split()
     texts = ["\n".join([" ".join(line), "", "solo"]), " ".join([*line[:9], "lambda"]), " ".join(line[::-1]) + "\nnew"]
