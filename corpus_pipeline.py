@@ -7,7 +7,7 @@ before it kept, and returns a DataFrame. All but the last return the columns of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import jobs
@@ -15,7 +15,22 @@ from starloom.llm.exact_dedup import exact_duplicates
 from starloom.llm.language_id import UNDETERMINED, fit_language_model, language_of
 from starloom.llm.mixing import document_rates
 from starloom.llm.simhash import simhash_duplicates
-from starloom.llm.tables import staged
+from starloom.llm.tables import on_spread_key, staged
+
+ROW = "row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Stored rows with a key each, since ids may be missing or occur more than once."""
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """Rows without all but the ``chosen`` one of each group; ``groups`` has ``ROW`` and ``member_of``."""
+    members = staged(groups.join(rows.select(ROW, "doc_id"), ROW), "group-members")
+    kept = members.groupBy("member_of").agg(chosen.alias("kept"), F.count("*").alias("n")).where("n > 1")
+    dropped = on_spread_key(members, kept, "member_of").where(F.col(ROW) != F.col("kept")).select(ROW)
+    return rows.join(dropped, ROW, "left_anti").drop(ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -25,21 +40,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group with identical texts."""
-    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group with identical texts: the one with the largest id."""
+    rows = with_row_keys(docs)
+    groups = exact_duplicates(rows, id_col=ROW).where("group_size > 1")
+    groups = groups.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("member_of"))
+    return one_of_each(rows, groups, F.max_by(ROW, F.struct("doc_id", ROW)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each group of SimHash near-duplicates."""
-    dropped = simhash_duplicates(docs, shingle_words=3, max_bits=2).where("doc_id <> component_id")
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of SimHash near-duplicates: the one with the smallest id."""
+    rows = with_row_keys(docs)
+    groups = simhash_duplicates(rows, shingle_words=3, max_bits=2, id_col=ROW)
+    groups = groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("member_of"))
+    return one_of_each(rows, groups, F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)))
 
 
 def mix_by_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or leave out documents so that good text has its target share of all words."""
-    rates = document_rates(docs, jobs.quality_labels(spark, source_dir), jobs.QUALITY_SHARES)
-    copies = rates.select("doc_id", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = with_row_keys(docs)
+    rates = document_rates(rows, jobs.quality_labels(spark, source_dir), jobs.QUALITY_SHARES, key_col=ROW)
+    copies = rates.select(ROW, F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+    return rows.join(copies, ROW).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

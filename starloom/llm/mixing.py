@@ -59,8 +59,8 @@ def text_traits(text: Column) -> dict[str, Column]:
 TRAITS = ("distinct_words", "symbols", "word_length")
 
 
-def _posteriors(traits: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list]:
-    """Add a probability column ``p0``, ``p1``, ... for each learned domain."""
+def _posteriors(traits: DataFrame, kept: list[str], labelled: DataFrame) -> tuple[DataFrame, list]:
+    """The ``kept`` columns and a probability ``p0``, ``p1``, ... for each learned domain."""
     moments = [f(t).alias(f"{f.__name__}_{t}") for t in TRAITS for f in (F.avg, F.var_pop)]
     known = labelled.where("doc_id is not null and domain is not null").dropDuplicates(["doc_id"])
     domains = (
@@ -84,7 +84,7 @@ def _posteriors(traits: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list
     scored = scored.withColumns(odds) if scores else scored
     total = reduce(add, map(F.col, odds)) if scores else F.lit(1)
     shares = [(F.col(f"o{k}") / total).alias(f"p{k}") for k in range(len(scores))]
-    return scored.select("doc_id", "tokens", *shares), [row["domain"] for row in domains]
+    return scored.select(*kept, *shares), [row["domain"] for row in domains]
 
 
 def _rate(steps: list[list[float]]) -> Column:
@@ -104,6 +104,7 @@ def document_rates(
     max_steps: int = 60,
     id_col: str = "doc_id",
     text_col: str = "text",
+    key_col: str | None = None,
 ) -> DataFrame:
     """How often to repeat each document so that domains meet their share of the tokens.
 
@@ -111,15 +112,18 @@ def document_rates(
     wanted share of each domain (scaled to sum to 1; a domain left out gets none) of as
     many tokens as there are now. Returns a row for every input row: ``doc_id``,
     ``tokens`` (words), ``domains`` (probability by domain), ``rate`` and ``copies``, the
-    rate rounded up or down at random, with the rate as its mean.
+    rate rounded up or down at random, with the rate as its mean. If ids are missing or
+    repeat, ``key_col`` names a column that tells rows apart; it is returned as well.
 
     A null text counts as empty, and an empty text has no effect on the fit. Without a
     labelled document, or if no learned domain has a target, every rate is 1. A target
     that no document can serve is met as closely as nonnegative rates allow.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    traits = staged(rows.select("doc_id", *[c.alias(n) for n, c in text_traits(F.col("text")).items()]), "traits")
-    soft, domains = _posteriors(traits, labelled.select(F.col("doc_id").cast("long"), F.col("domain").cast("string")))
+    key = [key_col] if key_col else []
+    rows = docs.select(*key, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    drawn = F.coalesce("doc_id", F.xxhash64("text")).alias("drawn")
+    traits = staged(rows.select(*key, "doc_id", drawn, *[c.alias(n) for n, c in text_traits(F.col("text")).items()]), "traits")
+    soft, domains = _posteriors(traits, [*key, "doc_id", "drawn", "tokens"], labelled.select(F.col("doc_id").cast("long"), F.col("domain").cast("string")))
     wanted = [max(0.0, float(targets.get(d, 0.0))) for d in domains]
     steps: list[list[float]] = []
     if sum(wanted) > 0:
@@ -134,14 +138,17 @@ def document_rates(
                 break
             steps.append([e / s for e, s in zip(error, share)])
             now = _domain_tokens(soft, steps, len(domains))
-    chance = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(2**32)) / 2**32
+    chance = F.pmod(F.xxhash64("drawn", F.lit(seed)), F.lit(2**32)) / 2**32
     members = [part for k, d in enumerate(domains) for part in (F.lit(d), F.col(f"p{k}"))]
-    return soft.select(
+    rated = soft.select(
+        *key,
         "doc_id",
+        "drawn",
         "tokens",
         (F.create_map(*members) if members else F.expr("cast(map() as map<string, double>)")).alias("domains"),
         _rate(steps).alias("rate"),
-    ).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+    )
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("drawn")
 
 
 def _domain_tokens(soft: DataFrame, steps: list[list[float]], domains: int) -> list[float]:
