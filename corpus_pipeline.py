@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import jobs
 from starloom.llm.exact_dedup import exact_duplicates
-from starloom.llm.language_id import UNDETERMINED, fit_language_model, language_of
+from starloom.llm.language_id import UNDETERMINED, any_language_model, fit_language_model, language_of
 from starloom.llm.mixing import document_rates
 from starloom.llm.simhash import simhash_duplicates
 from starloom.llm.tables import on_spread_key, staged
@@ -34,8 +34,12 @@ def one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without a language: null texts and texts without a letter."""
+    """Drop documents without a language: null texts and texts without a letter.
+
+    Where no document says its language, none can be told apart, and the same texts stay.
+    """
     model = fit_language_model(docs)
+    model = model if model.languages else any_language_model()
     return docs.where(language_of(F.col("text"), model, docs)["lang_pred"] != UNDETERMINED)
 
 

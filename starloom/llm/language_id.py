@@ -73,6 +73,11 @@ class LanguageModel:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
+def any_language_model() -> LanguageModel:
+    """Tells only texts in some language from those in none."""
+    return LanguageModel(["unknown"], np.zeros((1 << BUCKET_BITS, 1), np.float32))
+
+
 def fit_language_model(labelled: DataFrame, max_documents: int = 20_000) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of labelled rows; rows with a null in either are left out.
 

@@ -32,3 +32,9 @@ def test_mixing_keeps_every_row_at_rate_one(spark, docs, monkeypatch):
     monkeypatch.setattr(jobs, "quality_labels", lambda spark, source_dir: unlabelled)
     found = corpus_pipeline.mix_by_quality(spark, docs, "")
     assert Counter(found.collect()) == Counter(docs.collect())
+
+
+def test_unlabelled_texts_keep_their_place(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)], SCHEMA)
+    found = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert sorted(r.doc_id for r in found.collect()) == [1, 4]
