@@ -22,7 +22,15 @@ UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)",
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noframes iframe xmp".split())
-HIDDEN = frozenset("head script style template title noscript noframes iframe datalist object svg math".split())
+HIDDEN = frozenset("head script style template title noscript noframes iframe datalist object".split())
+#: Elements that may stand in a head; any other start tag, and any text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
+BLANK = " \t\n\f\r"
+#: Drawings and formulas have rules of their own: parts that only describe or define aren't shown.
+DRAWN = frozenset(["svg", "math"])
+UNDRAWN = frozenset(
+    "annotation annotation-xml defs desc metadata symbol clippath mask pattern marker".split()
+)
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr fieldset".split())
 BLOCK = SPACED | frozenset(
     "html body address article aside details dialog dd div dt fieldset figcaption footer form header hgroup"
@@ -56,6 +64,7 @@ class Block:
 class Element:
     tag: str
     hidden: bool = False
+    drawn: bool = False
     number: int = 1
     parts: list = field(default_factory=list)
     rows: list = field(default_factory=list)
@@ -103,12 +112,15 @@ class Page:
 
     def start(self, tag: str, attributes: str) -> None:
         given = {k.lower(): v.strip("\"'") for k, v in ATTRIBUTE.findall(attributes)} if attributes.strip(" /") else {}
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close_last()
         closes, shields = CLOSED_BY.get(tag, (set(), set()))
         if tag in BLOCK and tag not in CLOSED_BY:
             closes, shields = {"p"}, {"td", "th", "li", "table", "button", "object"}
         self.close(closes, shields)
         hidden = "hidden" in given or tag in HIDDEN or bool(UNSEEN.search(given.get("style", "")))
-        hidden = hidden or self.open[-1].hidden
+        drawn = tag in DRAWN or self.open[-1].drawn and tag != "foreignobject"
+        hidden = hidden or self.open[-1].hidden or drawn and tag in UNDRAWN
         if tag == "br":
             self.text(BREAK)
         elif tag == "hr":
@@ -117,9 +129,13 @@ class Page:
             self.text(unescape(given.get("alt", "")))
         elif tag not in VOID:
             first = given.get("start", "1")
-            self.open.append(Element(tag, hidden, int(first) if re.fullmatch(r"[0-9]{1,9}", first) else 1))
+            self.open.append(Element(tag, hidden, drawn, int(first) if re.fullmatch(r"[0-9]{1,9}", first) else 1))
+            if drawn and attributes.endswith("/"):
+                self.close_last()
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip(BLANK):
+            self.close_last()
         if not self.open[-1].hidden:
             self.open[-1].parts.append(text)
 
@@ -164,6 +180,8 @@ class Page:
             parent.number += 1
             lines = _flow(own.parts).replace("\n", "\n" + " " * len(marker))
             parent.parts.append(Block(marker + lines if lines else "", False))
+        elif own.tag == "text" and own.drawn:  # a label of a drawing
+            parent.parts += [" ", *own.parts, " "]
         elif own.tag in BLOCK or own.tag in CELLS:
             nested = own.tag in ("ul", "ol") and parent.tag == "li"
             parent.parts.append(Block(_flow(own.parts), own.tag in SPACED and not nested))
@@ -187,7 +205,7 @@ def visible_text(html: str | None) -> str:
         elif name:
             tag = name[1].lower()
             page.start(tag, token[name.end() : -1])
-            if tag in RAW:
+            if tag in RAW and page.open[-1].tag == tag:
                 end = re.compile(rf"</{tag}\b", re.I).search(html, at)
                 stop = end.start() if end else len(html)
                 page.text(unescape(html[at:stop]))

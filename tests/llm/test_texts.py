@@ -66,6 +66,11 @@ def test_toxic_sentences_are_located(spark):
         ("<pre>a  b\n  c</pre><script>var x='</p>'</script> 1 < 2", "a  b\n  c\n\n1 < 2"),
         ("<td>stray</td>" + "<i>" * 3000 + "deep", "stray\ndeep"),
         ("<table><form><tr><td>a<td>b</form></table>", "a | b"),
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<head>\n<meta charset=utf-8><style>p {}</style>\nText<p>more", "Text\n\nmore"),
+        ("<head><noscript><img alt=x></noscript><link rel=x></head><body>a", "a"),
+        ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds", "so x=1 holds"),
+        ("<svg><title/><defs/><desc>d</desc><text>Jan</text><path d='M0'/><text>Feb</text></svg><p>b", "Jan Feb\n\nb"),
     ],
 )
 def test_page_layout(html, text):
