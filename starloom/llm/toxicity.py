@@ -75,17 +75,17 @@ class ToxicityModel:
 def fit_toxicity_model(labelled: DataFrame, max_documents: int = 10_000) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
-    At most about ``max_documents`` rows are learned from, chosen by the hash of their
-    text, since they are fitted in one place. Only words that toxic documents hold more
+    Equal texts with one label count once. At most about ``max_documents`` of them are
+    learned from, chosen by their hash, since they are fitted in one place. Only words that toxic documents hold more
     often than chance allows can have a weight, and no weight is negative. Without a toxic
     document, every text scores close to zero.
     """
     known = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
     known = known.where("text is not null and toxic in (0, 1)")
-    rows = labelled.where("toxic is not null").count()
+    rows = known.select(F.xxhash64("text"), "toxic").distinct().count()
     if rows > max_documents:
         known = known.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < max_documents)
-    data = known.toArrow()
+    data = known.distinct().toArrow()
     toxic = data.column("toxic").to_numpy().astype(bool)
     texts = [WORD_OR_END.findall(t.as_py().lower()) for t in data.column("text")]
     return _fit(texts, toxic)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starloom.llm import jobs
+from starloom.llm import jobs, toxicity
 from starloom.llm.html_text import visible_text
 from starloom.llm.language_id import fit_language_model, language_of
 from starloom.llm.mixing import document_rates
@@ -54,6 +54,14 @@ def test_toxic_sentences_are_located(spark):
     assert found[0].score > 0.5 and all(f.score < 0.5 and not f.sentences for f in found[1:])
 
 
+def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(toxicity, "_fit", lambda texts, toxic: learned.extend(texts))
+    rows = [(f"words {'abc'[n % 3]}", 0) for n in range(300)] + [(f"more {'x' * n}", 1) for n in range(10)]
+    fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"), max_documents=100)
+    assert len(learned) == 13
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
