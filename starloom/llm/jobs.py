@@ -18,6 +18,7 @@ from starloom.llm.language_id import fit_language_model, language_of
 from starloom.llm.line_dedup import similar_lines
 from starloom.llm.mixing import document_rates
 from starloom.llm.packing import pack_pieces, token_pieces
+from starloom.llm.personal_data import KINDS, personal_data, span_list
 from starloom.llm.simhash import simhash_duplicates
 from starloom.llm.suffix_dedup import remove_repeats
 from starloom.llm.toxicity import fit_toxicity_model, toxicity_of
@@ -116,3 +117,21 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     return pack_pieces(token_pieces(docs, tokenizer_file(), SEQUENCE_TOKENS), docs.count(), SEQUENCE_TOKENS)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: counts and places, and a digest of those in a known form."""
+    found = personal_data(read_table(spark, source_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    of_kind = [(F.size("base") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    number = F.create_map(*[part for n, k in enumerate(KINDS) for part in (F.lit(k), F.lit(n))])
+    every = F.array_sort(
+        F.transform(F.concat("base", "added"), lambda s: F.struct(number[s["kind"]].alias("n"), s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
+    )
+    return found.select(
+        "doc_id",
+        *of_kind,
+        F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+        span_list(every).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
