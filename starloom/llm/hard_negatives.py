@@ -225,4 +225,4 @@ def hard_negatives(
     return found.select(
         "anchor_id", "positive_id", F.col("rank").cast("int").alias("rank"), F.col("id").alias("negative_id"),
         "positive_score", F.col("score").alias("negative_score"),
-    )
+    )

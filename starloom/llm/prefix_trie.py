@@ -122,7 +122,7 @@ FIELDS = {
     "parent_conv_id": pa.int64(), "n_convs": pa.int64(), "n_children": pa.int64(), "n_leaves": pa.int64(),
     "saved_tokens": pa.int64(), "ends_sha256": pa.string(), "block": pa.int64(), "first_key": pa.binary(),
     "last_key": pa.binary(), "last_sizes": pa.list_(pa.int64()),
-}
+}
 SCHEMA = ", ".join(
     f"{name} {'array<long>' if pa.types.is_list(kind) else {'int64': 'long'}.get(str(kind), str(kind))}"
     for name, kind in FIELDS.items()
@@ -151,7 +151,7 @@ def trie_nodes(root: Node, first: bytes, last: bytes) -> list[dict]:
                     on_first and stop < len(first) and first[stop] == byte,
                     on_last and stop < len(last) and last[stop] == byte,
                 )
-            )
+            )
     names = {True: _path_names(first), False: _path_names(last)}
     sums = [[0, None, 0, 0, []] for _ in order]  # members, smallest, leaves, saved, nodes without a parent
     rows = []
@@ -174,7 +174,7 @@ def trie_nodes(root: Node, first: bytes, last: bytes) -> list[dict]:
                 "path": shared[depth] if shared else None, "depth": depth, "conv_id": least, "n_convs": n,
                 "n_children": len(orphans), "n_leaves": leaves, "saved_tokens": saved,
                 "ends_sha256": ends if depth * ID_BYTES == stop else NO_ENDS,
-            }
+            }
             rows.append(row)
             orphans = [row]
         if above >= 0:
@@ -198,7 +198,7 @@ def overlap(last: bytes, sizes: list[int], following: bytes) -> list[dict]:
             "n_leaves": -1 if ended else 0, "saved_tokens": below[max(at - 1, 0)],
         }
         for at, name in enumerate(_path_names(last[: depth * ID_BYTES]))
-    ]
+    ]
 
 
 def _grow(batches):

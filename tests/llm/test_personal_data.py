@@ -42,7 +42,7 @@ ODD = [
     None, "", "@", "a@b", "a@b.c_d@e.f", "x..y%+-@a-.b.c..d@e.f", "é😀 a.b@c.de, 1.2.3.4.5.6.7.8 007.0.0.255 256.1.1.1",
     "4111 1111-1111 1111 4111111111111112 41111111111111111111111 0000000000000", "+1 (555) 010-9999. +49 30 1234567-x +1 2",
     "1.2.3.4@5.6", "+1((((((5", "++1 555 010 1234++", "1" * 5000 + "." + "2" * 5000, "a." * 3000 + "@" + "b." * 3000 + "c",
-]
+]
 
 
 def test_known_forms_equal_brute_force(spark):
