@@ -11,7 +11,7 @@ from starloom.functions.text import JUNK_PATTERN, null_if_junk
 
 # One weight: optional spaces; an optional whole count followed by ``x``; an amount with
 # at most one decimal point; an optional lower-case unit; then only spaces or dots.
-WEIGHT_PATTERN = r"^ *(?:([0-9]+) *x *)?([0-9]*\.?[0-9]+) *(kg|g|ml|oz)?[ .]*$"
+WEIGHT_PATTERN = r"^ *(?:([0-9]+) *x *)?([0-9]*\.?[0-9]+) *(kg|g|ml|oz)?[ .]*\z"
 
 # Unit conversions to kilograms: no unit means kilograms, grams and millilitres are
 # divided by 1000 (a millilitre weighs one gram), ounces multiplied by 0.0283495.
@@ -27,11 +27,11 @@ WEIGHT_CLASSES: Sequence[tuple[float, str]] = (
 )
 
 # A price after the currency sign is removed: digits with an optional decimal part.
-PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 
 # Canonical 8-4-4-4-12 hexadecimal identifier, either case.
 UUID_PATTERN = (
-    "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+    r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 )
 
 # Dialling prefixes and extensions removed from phone numbers before the digits are kept.

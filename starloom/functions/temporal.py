@@ -68,6 +68,12 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.when(d.between(1, F.dayofmonth(F.last_day(month_start))), F.make_date(y, m, d))
 
 
+def sale_moment(year: Column, month: Column, day: Column, hhmmss: Column) -> Column:
+    """Date parts and time of day as one timestamp without time zone; NULL if any is unusable."""
+    seconds = F.make_dt_interval(secs=seconds_of_day(hhmmss).cast("decimal(18,6)"))
+    return calendar_date(year, month, day).cast("timestamp_ntz") + seconds
+
+
 def int_div(a: Column, b) -> Column:
     """Exact floor division of a non-negative integer by a positive one, as bigint."""
     b = b if isinstance(b, Column) else F.lit(b)

@@ -8,14 +8,18 @@ under the session's shared state folder (see ``starloom.sources.warehouse``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.integrity import find_orphans
-from starloom.plans import arrivals, audits, build, loads, reports, stores
+from starloom.operators.integrity import find_orphans, null_orphan_keys
+from starloom.plans import arrivals, audits, baskets, build, customers, loads, periods, reports, stores
+from starloom.plans.deliveries import DeliveredStar
 from starloom.plans.star import Star
 from starloom.plans.star import drop_orphan_orders as _drop_orphans
 from starloom.plans.star import repair_orphan_keys as _repair
-from starloom.sources.tables import SCHEMAS, Sources
+from starloom.sources import rest
+from starloom.sources.tables import SCHEMAS, STORE_API_REPLIES, Sources, table_path
 from starloom.sources.warehouse import Warehouse, state_dir
 from starloom.streaming import ingest
 
@@ -86,6 +90,15 @@ def store_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return stores.store_fetch_failures(Sources(spark, source_dir).store_fetches)
 
 
+def store_api_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fetch every store from a recorded API, past throttling and errors; stores that never
+    answered have NULL fields. The result is written once, so no call is repeated later."""
+    recording = spark.read.schema(STORE_API_REPLIES).parquet(table_path(source_dir, "store_api_replies"))
+    warehouse = Warehouse(spark, state_dir(spark, "store_api", source_dir))
+    fetched = warehouse.write("store_records", rest.fetch_stores(recording), uuid.uuid4().hex, count_rows=False)
+    return stores.fetched_store_records(spark.read.parquet(fetched["path"]))
+
+
 # -- keys --------------------------------------------------------------------------------------
 
 
@@ -324,6 +337,38 @@ def late_sale_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return arrivals.late_sale_records(_star(spark, source_dir).dates)
 
 
+def sales_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by store country, store type and category, with all subtotals and the grand total."""
+    return reports.sales_subtotals(_star(spark, source_dir))
+
+
+def longest_time_without_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The longest time without any sale that starts in each year."""
+    return periods.longest_time_without_sale(_star(spark, source_dir).dim_date_times)
+
+
+def store_rush_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which a store sold without a pause of an hour."""
+    return periods.store_rush_periods(_star(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products that most customers of each product bought as well."""
+    star = _star(spark, source_dir)
+    return baskets.products_bought_together(null_orphan_keys(star.orders, star.users, "user_uuid"))
+
+
+def customer_identities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every customer id with the smallest id of the same person."""
+    star = _star(spark, source_dir)
+    return customers.customer_identities(star.users, star.orders)
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers and sales of each first-purchase year in the years after it."""
+    return customers.customer_retention(_star(spark, source_dir))
+
+
 # -- star build --------------------------------------------------------------------------------
 
 
@@ -341,6 +386,15 @@ def restart_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_star(spark, _star(spark, source_dir), _warehouse(spark, source_dir), resume=True)
 
 
+def refresh_star_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start a star without sale times, deliver them, and report what each delivery added."""
+    star = _star(spark, source_dir)
+    delivered = DeliveredStar(Warehouse(spark, f"{state_dir(spark, 'deliveries', source_dir)}/{uuid.uuid4().hex}"))
+    delivered.start(star.orders, star.users)
+    delivered.deliver(star.sources.sale_time_rows)
+    return delivered.deliveries()
+
+
 # -- streams -----------------------------------------------------------------------------------
 
 

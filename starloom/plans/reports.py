@@ -234,6 +234,24 @@ def sales_by_country_and_year(star: Star) -> DataFrame:
     )
 
 
+def sales_subtotals(star: Star) -> DataFrame:
+    """Sales by store country, store type and category, with every subtotal and the grand total.
+
+    The lines are added up once by all three columns; the eight levels are grouping sets
+    over those few sums. A flag tells a subtotal from a value that is missing.
+    """
+    names = {"country_code": "all_countries", "store_type": "all_store_types", "category": "all_categories"}
+    summed = star.sales_by_sale(
+        fact_keys=list(names), product_cols=["category"], store_cols=["country_code", "store_type"]
+    )
+    levels = summed.cube(*names).agg(
+        *[(F.grouping(column) == 1).alias(flag) for column, flag in names.items()],
+        F.coalesce(F.sum("sales"), F.lit(0)).alias("sales"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("units", "lines")],
+    )
+    return levels.select(*names, *names.values(), round_money(F.col("sales")).alias("total_sales"), "units", "lines")
+
+
 def hourly_sales_profile(star: Star) -> DataFrame:
     agg = star.sales_by_sale(date_keys=["timestamp"])
     return (

@@ -18,6 +18,8 @@ def reference_sql(job: str) -> str:
     """Complete DuckDB statement for ``job``: the shared table definitions, then its SELECT."""
     tables = (_HERE / f"{_TABLES}.sql").read_text().strip()
     body = (_HERE / f"{job}.sql").read_text().strip()
+    if body[:15].upper() == "WITH RECURSIVE ":
+        return f"WITH RECURSIVE {tables},\n{body[15:]}"
     if body[:5].upper() == "WITH ":
         return f"WITH {tables},\n{body[5:]}"
     return f"WITH {tables}\n{body}"

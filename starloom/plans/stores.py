@@ -29,13 +29,15 @@ RECORD_FIELDS = [f.name for f in STORE_RECORD.fields]
 
 
 def is_json_object(body: Column) -> Column:
-    """True when ``body`` is one JSON object: neither cut short nor followed by anything.
+    """True when ``body`` is one valid JSON object: neither cut short nor followed by anything.
 
-    The parser stops after the first object, so the body must also be the only element of
-    an array around it.
+    The parser stops after the first value, so the body must also be valid as an element
+    of an array and as a field of an object; text after it can't close both.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
-    return F.json_object_keys(body).isNotNull() & F.coalesce(alone, F.lit(False))
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"x":'), body, F.lit("}")))
+    starts = F.ltrim(F.translate(body, "\t\r\n", "   ")).startswith("{")
+    return F.coalesce(starts & element.isNotNull() & field.isNotNull(), F.lit(False))
 
 
 def _is_detail(log: DataFrame) -> Column:
@@ -134,6 +136,15 @@ def promised_store_records(log: DataFrame) -> DataFrame:
     return latest_store_records(log).where((number >= 0) & (number < n))
 
 
+def fetched_store_records(fetched: DataFrame) -> DataFrame:
+    """The record fields of each store that ``sources.rest.fetch_stores`` fetched, with its
+    number of calls and last status; NULL fields for a store without a usable reply."""
+    record = F.from_json("body", STORE_RECORD)
+    return fetched.select(
+        "store_number", "calls", "last_status", *[record.getField(c).alias(c) for c in RECORD_FIELDS]
+    )
+
+
 def store_fetch_completeness(spark: SparkSession, log: DataFrame) -> DataFrame:
     """Store numbers ``0 .. n-1`` without a usable record, with their attempt count and
     the status of the latest attempt."""

@@ -75,6 +75,17 @@ ORDER_ROWS = StructType(
     ]
 )
 
+# Replies of a recorded store API, call by call. Not a source of the star itself.
+STORE_API_REPLIES = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("call_no", IntegerType()),
+        StructField("status", IntegerType()),
+        StructField("retry_after_ms", IntegerType()),
+        StructField("body", StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, StructType] = {
     "user_records": USER_RECORDS,
     "card_rows": CARD_ROWS,

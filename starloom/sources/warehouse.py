@@ -114,23 +114,30 @@ class Warehouse:
     def write_together(self, tables: dict, build_id: str, count_rows: bool = True) -> dict[str, dict]:
         """Write several tables as new versions and commit them with one record file, so
         they become visible together (or, if the job stops first, not at all)."""
-        records = {}
-        for table_name, df in tables.items():
-            version = uuid.uuid4().hex
-            path = f"{self.root}/{table_name}/v={version}"
-            df.write.mode("errorifexists").parquet(path)
-            rows = self.spark.read.parquet(path).count() if count_rows else None
-            records[table_name] = {
-                "build_id": build_id,
-                "table_name": table_name,
-                "version": version,
-                "path": path,
-                "row_count": rows,
-                "committed_at_ms": int(time.time() * 1000),
-            }
+        records = {name: self.stage(name, df, build_id, count_rows) for name, df in tables.items()}
         self._append_commit(*records.values())
         return records
 
+    def stage(
+        self, table_name: str, df: DataFrame, build_id: str, count_rows: bool = True, partition_by: tuple = ()
+    ) -> dict:
+        """Write ``df`` as a version that stays invisible until its record is committed."""
+        version = uuid.uuid4().hex
+        path = f"{self.root}/{table_name}/v={version}"
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+        return {
+            "build_id": build_id,
+            "table_name": table_name,
+            "version": version,
+            "path": path,
+            "row_count": self.spark.read.parquet(path).count() if count_rows else None,
+            "committed_at_ms": int(time.time() * 1000),
+        }
+
+    def commit(self, *records: dict) -> None:
+        """Make staged versions visible together."""
+        self._append_commit(*records)
+
     def mark(self, marker: str, build_id: str) -> None:
         """Commit a row-less marker (for example the end of a build)."""
         self._append_commit(
@@ -148,6 +155,14 @@ class Warehouse:
         """The latest committed version of ``table_name``."""
         return self.read_many([table_name], build_id)[table_name]
 
+    def read_parts(self, table_name: str) -> DataFrame | None:
+        """All committed versions of a table that grows by parts, with the part in ``v``."""
+        parts = self.commits().where(F.col("table_name") == table_name).select("path").collect()
+        if not parts:
+            return None
+        folder = f"{self.root}/{table_name}"
+        return self.spark.read.option("basePath", folder).parquet(*[p["path"] for p in parts])
+
     def read_many(self, table_names, build_id: str | None = None) -> dict[str, DataFrame]:
         """The latest committed versions of several tables, resolved with one log read."""
         commits = self.committed(build_id)

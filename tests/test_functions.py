@@ -117,6 +117,13 @@ def test_flags_and_channels(spark):
     assert one_column(spark, ["Web Portal", None, "Kiosk"], sales_channel) == ["Web", "Offline", "Offline"]
 
 
+def test_a_line_break_at_the_end_is_part_of_the_text(spark):
+    assert one_column(spark, ["2.5\n", "2.5"], weight_to_kg) == [None, 2.5]
+    assert one_column(spark, ["£12.99\n"], parse_price) == [None]
+    broken = "ABCDEF01-2345-6789-ABCD-EF0123456789\n"
+    assert one_column(spark, [broken], canonical_uuid) == [broken]
+
+
 def test_canonical_uuid(spark):
     got = one_column(spark, ["ABCDEF01-2345-6789-ABCD-EF0123456789", "not-a-uuid", None], canonical_uuid)
     assert got == ["abcdef01-2345-6789-abcd-ef0123456789", "not-a-uuid", None]

@@ -140,3 +140,49 @@ def test_column_keyed_document_with_many_records(spark):
     rows = files.parse_sale_time_documents(docs, "columns")
     assert rows.count() == 20000 and rows.where("date_uuid is not null").count() == 0
     assert rows.where("row_id = 0").select(*files.SALE_TIME_FIELDS[:2]).first() == ("timestamp0", None)
+
+
+def test_rest_fetch_repeats_replies_cut_short(spark):
+    def transport(url, headers, seen={}):
+        # A made-up API that cuts every first reply short.
+        seen[url] = seen.get(url, 0) + 1
+        body = '{"number_stores": 3}' if url.endswith("/number_stores") else '{"index": 1, "store_code": "S"}'
+        return 200, body if seen[url] > 1 else body[: len(body) // 2]
+
+    log = rest.fetch_store_log(spark, "https://stores.example", transport=transport, partitions=1, backoff_s=0)
+    assert stores.latest_store_records(log).count() == 3
+    assert {r["count"] for r in log.groupBy("path").count().collect()} == {2}
+
+
+def test_calls_wait_as_long_as_asked(monkeypatch):
+    waits = []
+    monkeypatch.setattr(rest.time, "sleep", waits.append)
+    answers = iter([(429, "", 0.25), (500, ""), (200, "{"), (200, "{}")])
+    replies = list(rest.call_until_usable(lambda: next(answers), max_calls=9, backoff_s=1))
+    assert [r.status for r in replies] == [429, 500, 200, 200] and waits == [0.25, 2, 4]
+    answers = iter([(404, ""), (200, "{}")])
+    assert len(list(rest.call_until_usable(lambda: next(answers), 9, 0, retry_statuses=(429,)))) == 1
+
+
+def test_recorded_api_is_called_within_its_budget(spark):
+    busy, good = (429, 1, "{}"), (200, None, '{"index": 4, "store_code": "A\\u00e9", "lat": null}')
+    recording = {
+        "/number_stores": [(599, None, ""), (200, None, '{"number_stores": 6}')],
+        "/store_details/0": [good],
+        "/store_details/1": [busy, (200, None, good[2][:20]), good, busy],
+        "/store_details/2": [(500, None, "{}")],
+        "/store_details/3": [busy] * 5 + [good],
+        "/store_details/5": [busy] * 4 + [good],
+        "/store_details/9": [good],
+    }
+    rows = [(path, n, *reply) for path, replies in recording.items() for n, reply in enumerate(replies, 1)]
+    schema = "path string, call_no int, status int, retry_after_ms int, body string"
+    fetched = rest.fetch_stores(spark.createDataFrame(rows[::-1] + rows[:3], schema), max_calls=5)
+    got = stores.fetched_store_records(fetched).orderBy("store_number").select("store_number", "calls", "last_status", "index", "store_code", "lat")
+    found = (4, "Aé", None)
+    assert [tuple(r) for r in got.collect()] == [
+        (0, 1, 200, *found), (1, 3, 200, *found), (2, 5, 500, None, None, None),
+        (3, 5, 429, None, None, None), (4, 5, None, None, None, None), (5, 5, 200, *found),
+    ]
+    with pytest.raises(RuntimeError, match="no store count"):
+        rest.fetch_stores(spark.createDataFrame(rows[:1], schema))

@@ -54,6 +54,11 @@ def test_upsert_into_current_table_in_batches(spark, data_root, scratch):
 
 
 def test_only_a_single_json_object_is_a_record(spark):
-    bodies = ['{"a": 1}', ' {"a": [1, 2]} ', '{"a": 1} xyz', '{"a": 1}, {"b": 2}', '{"a": 1', "[1]", "", None]
-    df = spark.createDataFrame([(b,) for b in bodies], "body string")
-    assert [bool(r[0]) for r in df.select(stores.is_json_object(F.col("body"))).collect()] == [True, True] + [False] * 6
+    good = ['{"a": 1}', ' {"a": [1, 2]} ', '\n{}\t', '{"a": "}] x"}', '{"a": null, "b": {"c": -1.5e3}}']
+    bad = [
+        '{"a": 1} xyz', '{"a": 1}, {"b": 2}', '{"a": 1}, "y": {"b": 2}', '{"a": 1', "[1]", "", None, "7", "null",
+        '{"a":1}] trailing', '{"a":1}} trailing', "{'a': 1}", '{"a": "line\nbreak"}', "{a: 1}", '{"a": 1,}',
+    ]
+    df = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    got = [r[0] for r in df.select(stores.is_json_object(F.col("body"))).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
