@@ -57,7 +57,7 @@ def toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     docs = docs.withColumn("held_out", in_fold("doc_id", 5, 0))
     labels = read_table(spark, source_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.where("not held_out").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs.where("not held_out"), labels)
     judged = docs.select("doc_id", "held_out", toxicity_of(F.col("text"), model, docs).alias("found"))
     score = F.col("found.score")
     return judged.select(

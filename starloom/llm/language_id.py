@@ -17,10 +17,15 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 CHARS_AT_ONCE = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER_OR_NUMBER = re.compile(r"[^\W\d_]")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; ``½`` and ``²`` are not."""
+    return any(match[0].isalpha() for match in _LETTER_OR_NUMBER.finditer(text))
+
+
 def ngram_buckets(text: str):
     """Hash buckets of all character n-grams of one to three, in blocks of a long text.
 
@@ -64,7 +69,7 @@ class LanguageModel:
         ``und`` with score 0 if the text is null or has no letter, or if no language was
         learned. Of equally likely languages, the first by name is returned.
         """
-        if not self.languages or text is None or not _LETTER.search(text):
+        if not self.languages or text is None or not has_letter(text):
             return UNDETERMINED, 0.0
         total = np.zeros(len(self.languages))
         for buckets in ngram_buckets(text):

@@ -21,70 +21,72 @@ from tokenizers import Tokenizer
 
 END_OF_TEXT = 0
 DOCUMENTS_PER_GROUP = 20_000
-CHARS_AT_ONCE = 8_000_000
-CACHED_WORDS = 400_000
-_TRAILING = ".,;:!?%*#$&"
+CHARS_AT_ONCE = 6_000_000
+CACHED_WORDS = 500_000
+WORD_BEFORE_PUNCTUATION = r"([a-z0-9])([,.;:!?%*#$&])"
+COMPARED_TEXTS, COMPARED_CHARS = 20, 5000
 
 
 class WordTokenizer:
     """Encodes texts by encoding each distinct word once.
 
-    Holds for tokenizers that split at spaces and line breaks and between a letter or
-    digit and the punctuation after it, and that ignore the case of ASCII letters.
+    That is right for tokenizers that never join characters across a space, a line break
+    or the end of an ASCII word before punctuation, and ignore the case of ASCII letters.
+    The first texts are encoded both ways; if they differ, whole texts are encoded from
+    then on.
     """
 
     def __init__(self, definition: str):
         """``definition`` is the content of a tokenizer's JSON file."""
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
-
-    def _learn(self, parts: set[str]) -> dict[str, np.ndarray]:
-        """Ids of parts that aren't cached; plain words are encoded as one text."""
-        words = [p for p in parts if p.isalpha()]
-        found = {}
-        if words:
-            encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-            owner = np.array(encoded.word_ids, np.int64)
-            if len(owner) and owner[-1] + 1 == len(words):
-                ids = np.array(encoded.ids, np.uint32)
-                found = dict(zip(words, np.split(ids, np.flatnonzero(np.diff(owner)) + 1)))
-        rest = [p for p in parts if p not in found]
-        for part, encoded in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
-            found[part] = np.array(encoded.ids, np.uint32)
-        if len(self.known) < CACHED_WORDS:
-            self.known.update(found)
-        return found
-
-    def _word_ids(self, words: list[str]) -> list[np.ndarray]:
-        parts = []
-        for word in words:
-            core = word.rstrip(_TRAILING)
-            tail = word[len(core) :]
-            if not (core and tail and core[-1].isalnum()):
-                core, tail = word, ""
-            parts.append((core.lower() if core.isascii() else core, tail))
-        known = self.known
-        new = self._learn({p for both in parts for p in both if p and p not in known})
-        ids = [[known[p] if p in known else new[p] for p in both if p] for both in parts]
-        return [np.concatenate(both) if len(both) == 2 else both[0] if both else _NO_IDS for both in ids]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and where each text ends."""
-        lists = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        self.by_word: bool | None = None
+        self._forget()
+
+    def _forget(self) -> None:
+        """Known words have a number each; ``ids[ends[n - 1] : ends[n]]`` belong to word n."""
+        self.known: dict[str, int] = {}
+        self.ids, self.ends = np.array([], np.uint32), np.array([0])
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words as one text and tell their ids apart by their places in it."""
+        starts = np.cumsum([0, *(len(w) + 1 for w in words[:-1])])
+        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        places = np.array([start for start, _ in encoded.offsets], np.int64)
+        lengths = np.bincount(np.searchsorted(starts, places, side="right") - 1, minlength=len(words))
+        self.known.update(zip(words, range(len(self.known) + 1, len(self.known) + 1 + len(words))))
+        self.ends = np.concatenate([self.ends, len(self.ids) + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, np.array(encoded.ids, np.uint32)])
+
+    def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        apart = pc.replace_substring_regex(pc.ascii_lower(texts), WORD_BEFORE_PUNCTUATION, r"\1 \2")
+        lists = pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
         words = lists.flatten().dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_pylist())
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = np.cumsum(lengths) - lengths
-        flat = np.concatenate([*ids, _NO_IDS])
-        word = words.indices.to_numpy()
-        ends = np.cumsum(lengths[word])
-        shift = np.repeat(starts[word] - ends + lengths[word], lengths[word])
+        distinct = words.dictionary.to_pylist()
+        if len(self.known) > CACHED_WORDS:
+            self._forget()
+        new = [w for w in distinct if w not in self.known]
+        if new:
+            self._learn(new)
+        number = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        word = number[words.indices.to_numpy()]
+        lengths = self.ends[word] - self.ends[word - 1]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.ends[word] - ends, lengths) + np.arange(ends[-1] if len(ends) else 0)
         words_before = np.cumsum(pc.list_value_length(lists).to_numpy())
-        return flat[shift + np.arange(len(shift))], np.concatenate(([0], ends))[words_before]
+        return self.ids[places], np.concatenate(([0], ends))[words_before]
 
+    def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
+        ids = [np.array(e.ids, np.uint32) for e in encoded]
+        return np.concatenate([np.array([], np.uint32), *ids]), np.cumsum([len(i) for i in ids], dtype=np.int64)
 
-_NO_IDS = np.array([], np.uint32)
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and where each text ends."""
+        if self.by_word is None:
+            few = pc.utf8_slice_codeunits(texts[:COMPARED_TEXTS], 0, COMPARED_CHARS)
+            self.by_word = all(map(np.array_equal, self._encode_words(few), self._encode_texts(few)))
+        return self._encode_words(texts) if self.by_word else self._encode_texts(texts)
 
 
 @lru_cache(maxsize=1)

@@ -1,9 +1,11 @@
 """Toxicity by multiple-instance learning.
 
-Only whole documents are labelled. Each sentence gets a probability from the words in it
-(and from their first letters, which word forms share, each counted once),
-a document is toxic if any sentence is (noisy-or), and the word weights are fitted so that
-this agrees with the labels. The same probabilities then locate the offending sentences.
+Only whole documents are labelled. Each sentence gets a probability from the suspicious
+words in it (and from their first letters, which word forms share, each counted once); one
+without such a word is clean. A document is toxic if any sentence is (noisy-or), and the
+word weights are fitted so that this agrees with the labels. Sentences with the same
+suspicious words are one piece of evidence, so a text doesn't turn toxic by its length.
+The same probabilities then locate the offending sentences.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.tables import staged
+
 WORD_OR_END = re.compile(r"[^\W\d_]+|[.!?\n]")
 ENDS = frozenset(".!?\n")
 STEM_LETTERS = 5
@@ -39,53 +43,60 @@ class ToxicityModel:
     def __init__(self, weights: dict[str, float], bias: float):
         self.weights, self.bias = weights, bias
 
-    def sentences(self, text: str | None) -> tuple[int, list[tuple[int, int, float]]]:
-        """Number of sentences, and start, end and log-odds of those with a known word."""
-        words = WORD_OR_END.findall((text or "").lower())
-        known = {w: own for w in set(words) if (own := self.weights.keys() & traits(w))}
-        if not known:
-            return sum(a not in ENDS and b in ENDS for a, b in zip(words, [*words[1:], "."])), []
-        count, start, empty, held, found = 0, 0, True, set(), []
-        for match in WORD_OR_END.finditer(text):
+    def sentences(self, text: str | None) -> list[tuple[int, int, frozenset[str]]]:
+        """Start, end and known traits of the sentences that have any."""
+        known = {w: own for w in set(WORD_OR_END.findall((text or "").lower())) if (own := self.weights.keys() & traits(w))}
+        start, held, found = 0, set(), []
+        for match in WORD_OR_END.finditer(text if known else ""):
             word = match[0].lower()
-            if word in ENDS:
-                count += not empty
-                if held:
-                    found.append((start, match.end(), self.odds(held)))
-                start, empty, held = match.end(), True, set()
-            else:
-                empty = False
+            if word not in ENDS:
                 held |= known.get(word, held)
+                continue
+            if held:
+                found.append((start, match.end(), frozenset(held)))
+            start, held = match.end(), set()
         if held:
-            found.append((start, len(text), self.odds(held)))
-        return count + (not empty), found
+            found.append((start, len(text), frozenset(held)))
+        return found
 
-    def odds(self, held: set[str]) -> float:
+    def odds(self, held: frozenset[str]) -> float:
         return self.bias + sum(map(self.weights.get, held))
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
         """Probability that a text is toxic, and its sentences that are likelier toxic than not."""
-        count, found = self.sentences(text)
-        odds = np.array([z for _, _, z in found])
-        clean = _softplus(odds).sum() + max(0, count - len(found)) * _softplus(np.float64(self.bias))
-        toxic = [{"start": a, "end": b, "score": float(1 / (1 + np.exp(-z)))} for a, b, z in found if z >= 0]
+        found = self.sentences(text)
+        odds = {held: self.odds(held) for held in {held for _, _, held in found}}
+        clean = _softplus(np.array([*odds.values()])).sum()
+        toxic = [
+            {"start": start, "end": end, "score": float(1 / (1 + np.exp(-odds[held])))}
+            for start, end, held in found
+            if odds[held] >= 0
+        ]
         return float(-np.expm1(-clean)), toxic
 
 
-def fit_toxicity_model(labelled: DataFrame, max_documents: int = 10_000) -> ToxicityModel:
-    """Learn from ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_documents: int = 10_000, max_characters: int = 50_000
+) -> ToxicityModel:
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``: 0 or 1).
 
-    Equal texts with one label count once. At most about ``max_documents`` of them are
-    learned from, chosen by their hash, since they are fitted in one place. Only words that toxic documents hold more
-    often than chance allows can have a weight, and no weight is negative. Without a toxic
-    document, every text scores close to zero.
+    Rows with a null in any of these are left out. Equal texts with one label count once.
+    At most about ``max_documents`` texts of at most ``max_characters`` are learned from,
+    since they are fitted in one place. They are chosen by the hash of their text: only ids
+    and digests are shuffled for that, and the chosen texts are then read by a small list of
+    ids. Only words that toxic documents hold more often than chance allows can have a
+    weight, and no weight is negative. Without a toxic document, every text scores zero.
     """
-    known = labelled.select("text", F.col("toxic").cast("int").alias("toxic"))
-    known = known.where("text is not null and toxic in (0, 1)")
-    rows = known.select(F.xxhash64("text"), "toxic").distinct().count()
+    docs = docs.select("doc_id", "text").where(F.length("text") <= max_characters)
+    marks = docs.select("doc_id", F.md5("text").alias("digest"))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
+    distinct = marks.join(known, "doc_id").groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    distinct = staged(distinct, "toxicity-sample")
+    rows = distinct.count()
     if rows > max_documents:
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(rows)) < max_documents)
-    data = known.distinct().toArrow()
+        distinct = distinct.where(F.pmod(F.xxhash64("digest"), F.lit(rows)) < max_documents)
+    chosen = docs.join(F.broadcast(distinct), "doc_id").where(F.md5("text") == F.col("digest"))
+    data = chosen.select("text", "toxic").distinct().toArrow()
     toxic = data.column("toxic").to_numpy().astype(bool)
     texts = [WORD_OR_END.findall(t.as_py().lower()) for t in data.column("text")]
     return _fit(texts, toxic)
@@ -103,16 +114,19 @@ def _fit(texts: list[list[str]], toxic: np.ndarray) -> ToxicityModel:
     excess = {w: (n - held[w] * rate) / np.sqrt(held[w] * rate * (1 - rate) + 1e-9) for w, n in held_toxic.items()}
     names = sorted(w for w, z in excess.items() if z > LEAST_EXCESS and held[w] >= LEAST_DOCUMENTS)
     index = {w: i for i, w in enumerate(names)}
-    sentence, column, document, held = [], [], [], set()
+    sentence, column, document = [], [], []
     for number, words in enumerate(texts):
+        held, distinct = set(), set()
         for word in [*words, "."]:
             if word not in ENDS:
                 held |= index.keys() & traits(word)
-                continue
+            elif held:
+                distinct.add(frozenset(held))
+                held = set()
+        for held in distinct:
             sentence += [len(document)] * len(held)
-            column += [index[t] for t in sorted(held)]
+            column += [index[t] for t in held]
             document.append(number)
-            held = set()
     sentence, column, document = (np.array(x, np.int64) for x in (sentence, column, document))
     weights, bias = np.full(len(names), 7.0), -7.0
     moment, spread = np.zeros(len(names) + 1), np.zeros(len(names) + 1)

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm import jobs
@@ -34,6 +35,25 @@ def test_mixing_keeps_every_row_at_rate_one(spark, docs, monkeypatch):
     assert Counter(found.collect()) == Counter(docs.collect())
 
 
+def test_columns_named_like_those_of_a_stage_stay(spark, docs, monkeypatch):
+    unlabelled = spark.createDataFrame([], "doc_id long, domain string")
+    monkeypatch.setattr(jobs, "quality_labels", lambda spark, source_dir: unlabelled)
+    docs = docs.withColumns({name: F.col("doc_id") for name in ("row_key", "copy", "kept", "member_of", "tokens", "rate")})
+    for stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage[1](spark, docs, "")
+        assert len(docs.columns) == 9 and {r.row_key for r in docs.collect()} == {None, 1, 2, 3}
+
+
+def test_whole_pipeline_packs_every_kept_document(spark, data_root):
+    source = f"{data_root}/sf0.001"
+    packed = corpus_pipeline.run(spark, source)
+    totals = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+    assert totals.where("n > 2048 or n <> end").count() == 0
+    ids = jobs.read_table(spark, source, "documents").select("doc_id")
+    assert packed.join(ids, "doc_id", "left_anti").count() == 0
+    assert packed.select("doc_id").distinct().count() > 0.5 * ids.count()
+
+
 def test_unlabelled_texts_keep_their_place(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "é", None)], SCHEMA)
     found = corpus_pipeline.keep_known_languages(spark, docs, "")

@@ -16,7 +16,7 @@ from starloom.llm.mixing import document_rates
 from starloom.llm.packing import best_fit, pack_pieces, token_pieces
 from starloom.llm.toxicity import fit_toxicity_model, toxicity_of
 
-ODD = [None, "", " \n ", "123 !?", "Ünï 漢字   it's we'LL", "x" * 5000, "Don't (stop)... é ΑΣ <|endoftext|>"]
+ODD = [None, "", " \n ", "½ ² 3 !?", "Ünï 漢字   it's we'LL", "x" * 5000, "Don't (stop)... é ΑΣ <|endoftext|>"]
 
 
 def test_language_is_learned_and_odd_texts_are_undetermined(spark):
@@ -42,11 +42,29 @@ def test_held_out_documents_get_the_right_language_and_toxicity(spark, data_root
     assert judged.agg(F.avg((F.col("toxic") == F.col("predicted")).cast("int"))).first()[0] > 0.93
 
 
+def split(spark, rows):
+    """Documents and their labels from (text, toxic) rows."""
+    both = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, text string, toxic int")
+    return both.select("doc_id", "text"), both.select("doc_id", "toxic")
+
+
+def test_long_clean_texts_stay_clean(spark, data_root):
+    source = f"{data_root}/sf0.01"
+    docs, labels = (jobs.read_table(spark, source, name) for name in ("documents", "labels"))
+    model = fit_toxicity_model(docs, labels)
+    clean = [r.text for r in docs.join(labels, "doc_id").where("toxic = 0 and text is not null").select("text").collect()]
+    short = [text for text in clean if model.score(text)[0] < 0.5]
+    assert model.weights and len(short) > 0.98 * len(clean)
+    assert all(model.score((text + "\n") * 300)[0] < 0.5 for text in short[:100])
+    assert model.score("This is a harmless sentence. " * 100_000)[0] < 0.01
+    assert fit_toxicity_model(docs.where("false"), labels).score("any text") == (0.0, [])
+
+
 def test_toxic_sentences_are_located(spark):
     # Made-up insults for the test.
     rows = [(f"fine words here {n}. you zorgle now. more of it", 1) for n in range(40)]
     rows += [(f"fine words here {n}. you nice now. more of it", 0) for n in range(160)] + [(None, 1), ("zorgle", None)]
-    model = fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    model = fit_toxicity_model(*split(spark, rows))
     text = "Such a day! What a ZORGLE you are. Bye"
     docs = spark.createDataFrame([(t,) for t in [text, "Such a day! Bye", *ODD]], "text string")
     found = [r.f for r in docs.select(toxicity_of(F.col("text"), model, docs).alias("f")).collect()]
@@ -58,7 +76,7 @@ def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(toxicity, "_fit", lambda texts, toxic: learned.extend(texts))
     rows = [(f"words {'abc'[n % 3]}", 0) for n in range(300)] + [(f"more {'x' * n}", 1) for n in range(10)]
-    fit_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"), max_documents=100)
+    fit_toxicity_model(*split(spark, rows), max_documents=100)
     assert len(learned) == 13
 
 
