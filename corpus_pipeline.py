@@ -17,7 +17,7 @@ from starloom.llm.mixing import document_rates
 from starloom.llm.simhash import simhash_duplicates
 from starloom.llm.tables import on_spread_key, staged
 
-ROW = "row_key"
+ROW, COPY = "__row_key__", "__copy__"  # names that no column of the documents has
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def mix_by_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     """Repeat or leave out documents so that good text has its target share of all words."""
     rows = with_row_keys(docs)
     rates = document_rates(rows, jobs.quality_labels(spark, source_dir), jobs.QUALITY_SHARES, key_col=ROW)
-    copies = rates.select(ROW, F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("copy"))
+    copies = rates.select(ROW, F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias(COPY))
     return rows.join(copies, ROW).select(docs.columns)
 
 
