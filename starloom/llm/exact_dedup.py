@@ -58,13 +58,15 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Texts are compared as they are; a null text counts as empty. Every input row gives
     one row: ``doc_id``, ``keep_id``, ``group_size`` (rows with that text), ``kept``,
     ``text_sha256``. Rows that repeat an id and its text share one answer; a null id is
-    kept only if its text has no other id. An empty table gives an empty result.
+    kept only if its text has no other id. Ids may be of any type that has an order. An empty
+    table gives an empty result.
 
     A chunk's identifier is a row number given once to its SHA-256 digest and stored, so
     two different chunks never share one.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    recipes = rows.mapInArrow(_recipes, "doc_id long, text_sha256 string, chunks array<binary>")
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    recipes = rows.mapInArrow(_recipes, f"doc_id {id_type}, text_sha256 string, chunks array<binary>")
     recipes = staged(recipes.withColumn("row", F.monotonically_increasing_id()), "recipes")
     chunks = recipes.select("row", F.posexplode("chunks").alias("place", "chunk"))
     distinct = chunks.select("chunk").distinct()
@@ -85,6 +87,6 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce("doc_id", F.lit(-1)).eqNullSafe(F.coalesce("keep_id", "doc_id", F.lit(-1))).alias("kept"),
+        F.col("doc_id").eqNullSafe(F.coalesce("keep_id", "doc_id")).alias("kept"),
         "text_sha256",
     )
