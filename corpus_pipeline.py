@@ -7,6 +7,7 @@ before it kept, and returns a DataFrame. All but the last return the columns of
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,18 @@ ROW, COPY = "__row_key__", "__copy__"  # names that no column of the documents h
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """Stored rows with a key each, since ids may be missing or occur more than once."""
+    """Rows with a key each, since ids may be missing or occur more than once.
+
+    Rows of Parquet files have one: their file and place in it. Others are stored with a number.
+    """
+    try:
+        return docs.withColumn(ROW, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return with_row_numbers(docs)
+
+
+def with_row_numbers(docs: DataFrame) -> DataFrame:
+    """Stored rows with a number each."""
     return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
 
 
@@ -53,7 +65,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group of SimHash near-duplicates: the one with the smallest id."""
-    rows = with_row_keys(docs)
+    rows = with_row_numbers(docs)
     groups = simhash_duplicates(rows, shingle_words=3, max_bits=2, id_col=ROW)
     groups = groups.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("member_of"))
     return one_of_each(rows, groups, F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)))

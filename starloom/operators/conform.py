@@ -145,11 +145,13 @@ def type_violations(df: DataFrame, table_name: str, spec: Spec) -> DataFrame:
     )
 
 
-def conform(df: DataFrame, spec: Spec, mode: str = "report") -> DataFrame:
+def conform(df: DataFrame, spec: Spec, mode: str = "report", keep_unreadable: bool = False) -> DataFrame:
     """Apply the checks of ``spec`` to ``df``; see the module docstring for ``mode``.
 
     Source-text columns are checked too and then dropped. An unreadable value is NULL in
-    every mode but ``fail``, which stops the job.
+    every mode but ``fail``, which stops the job. With ``keep_unreadable`` the source-text
+    columns stay, holding only texts that could not be read: nearly all are NULL, so a
+    written table can be checked later at no cost in size.
     """
     if mode not in ("report", "null", "fail"):
         raise ValueError(f"unknown mode {mode!r}")
@@ -165,4 +167,8 @@ def conform(df: DataFrame, spec: Spec, mode: str = "report") -> DataFrame:
             value = F.coalesce(c.cast("string"), F.col(_TEXT + col)) if _TEXT + col in df.columns else c.cast("string")
             error = F.raise_error(F.concat(F.lit(f"{col} fails its warehouse type: "), value))
             out[col] = F.when(bad | _unreadable(df, col), error).otherwise(c)
-    return (df.withColumns(out) if out else df).drop(*source_texts(df))
+    texts = source_texts(df)
+    if keep_unreadable:
+        out |= {text: F.when(_unreadable(df, text.removeprefix(_TEXT)), F.col(text)) for text in texts}
+        texts = []
+    return (df.withColumns(out) if out else df).drop(*texts)

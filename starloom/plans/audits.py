@@ -139,3 +139,8 @@ def conform_type_violations(star: Star) -> DataFrame:
     """Values of the loaded tables that fail their warehouse type or length, unreadable
     source texts (impossible dates, quantities outside smallint) included."""
     return _union([type_violations(star.with_source_text(t), t, spec) for t, spec in WAREHOUSE_TYPES.items()])
+
+
+def written_type_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """The same for written tables that hold their unreadable source texts."""
+    return _union([type_violations(tables[t], t, spec) for t, spec in WAREHOUSE_TYPES.items()])

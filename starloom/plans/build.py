@@ -1,21 +1,25 @@
 """The star build: six load jobs, type conformance, key repair and a violations report.
 
-Order: the five dimensions are cleaned and written first; the fact's orphan sale and
-customer ids are then repaired against the *written* dimensions (reading them back also
-cuts the lineage), and finally the key checks run over the written tables. Each table is
-committed atomically (``sources.warehouse``); a resumed build skips committed tables and
-finishes with exactly the tables of an uninterrupted run.
+Order: the five dimensions are cleaned and written first, side by side; the fact's orphan
+sale and customer ids are then repaired against the *written* dimensions (reading them
+back also cuts the lineage), and finally the key and type checks run over the written
+tables. Each source is cleaned once: texts that could not be read as their column's type
+are written next to it, for the type check. Each table is committed atomically
+(``sources.warehouse``); a resumed build skips committed tables and finishes with exactly
+the tables of an uninterrupted run.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.conform import WAREHOUSE_TYPES, conform, type_violations
-from starloom.plans.audits import conform_type_violations, key_violations
+from starloom.plans.audits import key_violations, written_type_violations
 from starloom.plans.star import TABLE_ORDER, Star
 from starloom.sources.warehouse import BUILD_DONE, Warehouse
 
@@ -33,7 +37,9 @@ SPARK_TYPES = {
 VIOLATION_TABLES = ("key_violations", "type_violations")
 
 
-def conform_table(df: DataFrame, table_name: str, mode: str = "report") -> DataFrame:
+def conform_table(
+    df: DataFrame, table_name: str, mode: str = "report", keep_unreadable: bool = False
+) -> DataFrame:
     """Cast every declared column to its warehouse type and apply the value checks."""
     spec = WAREHOUSE_TYPES[table_name]
     casts = {
@@ -41,7 +47,7 @@ def conform_table(df: DataFrame, table_name: str, mode: str = "report") -> DataF
         for c, (kind, _) in spec.items()
         if c in df.columns
     }
-    return conform(df.withColumns(casts), spec, mode)
+    return conform(df.withColumns(casts), spec, mode, keep_unreadable)
 
 
 # Load job -> (warehouse table it replaces, its declared types).
@@ -65,15 +71,13 @@ def load_table(
     In ``report`` mode a value that does not fit (for example a name longer than its
     column) is kept and listed; ``null`` and ``fail`` modes replace it or stop the job.
     """
-    spec_table = LOAD_TABLES[load_name]
-    job_id = uuid.uuid4().hex
-    violations = type_violations(loaded, spec_table, WAREHOUSE_TYPES[spec_table])
-    written = warehouse.write_together(
-        {load_name: conform_table(loaded, spec_table, mode), f"{load_name}_type_violations": violations},
-        job_id,
-        count_rows=False,
-    )
-    return spark.read.parquet(written[load_name]["path"])
+    table, job_id = LOAD_TABLES[load_name], uuid.uuid4().hex
+    loading = warehouse.stage(load_name, conform_table(loaded, table, mode, keep_unreadable=True), job_id, count_rows=False)
+    # In null mode the written values no longer show what was wrong with them.
+    checked = loaded if mode == "null" else warehouse.read_version(loading["path"], notes=True)
+    violations = type_violations(checked, table, WAREHOUSE_TYPES[table])
+    warehouse.commit(loading, warehouse.stage(f"{load_name}_type_violations", violations, job_id, count_rows=False))
+    return warehouse.read_version(loading["path"])
 
 
 class StopAfter(Exception):
@@ -101,30 +105,40 @@ def build_star(
     done = warehouse.committed(build_id)
     written = 0
 
-    def step(name: str, make) -> None:
+    def write(tables: dict[str, Callable[[], DataFrame]]) -> None:
+        """Write the tables that aren't committed yet side by side; commit each in order."""
         nonlocal written
-        if name in done:
-            return
-        warehouse.write(name, make(), build_id)
-        written += 1
-        if stop_after is not None and written >= stop_after:
-            raise StopAfter(name)
-
-    for name in TABLE_ORDER[:-1]:
-        step(name, lambda name=name: conform_table(star.dimension(name), name, mode))
-
-    def written_star() -> Star:
-        given = warehouse.read_many(TABLE_ORDER[:-1], build_id)
-        return Star(spark, star.sources, orders=star.orders, **given)
-
-    step("dim_orders", lambda: conform_table(written_star().dim_orders, "dim_orders", mode))
-
-    def final_star() -> Star:
-        given = warehouse.read_many(TABLE_ORDER, build_id)
-        return Star(spark, star.sources, orders=star.orders, **given)
-
-    step("key_violations", lambda: key_violations(final_star()))
-    step("type_violations", lambda: conform_type_violations(star))
+        left = [name for name in tables if name not in done]
+        with ThreadPoolExecutor(max(1, len(left)) if stop_after is None else 1) as pool:
+            staged = {name: pool.submit(lambda name=name: warehouse.stage(name, tables[name](), build_id)) for name in left}
+            for name in left:
+                warehouse.commit(staged[name].result())
+                written += 1
+                if stop_after is not None and written >= stop_after:
+                    pool.shutdown(cancel_futures=True)
+                    raise StopAfter(name)
+
+    def conformed(source: Star, name: str) -> DataFrame:
+        return conform_table(source.table_with_source_text(name), name, mode, keep_unreadable=True)
+
+    def with_written(tables: tuple[str, ...]) -> Star:
+        return Star(spark, star.sources, orders=star.orders, **warehouse.read_many(tables, build_id))
+
+    write({name: lambda name=name: conformed(star, name) for name in TABLE_ORDER[:-1]})
+
+    def fact() -> DataFrame:
+        written_star = Star(
+            spark, orders=star.with_source_text("dim_orders"), **warehouse.read_many(TABLE_ORDER[:-1], build_id)
+        )
+        return conform_table(written_star.dim_orders, "dim_orders", mode, keep_unreadable=True)
+
+    write({"dim_orders": fact})
+    write(
+        {
+            "key_violations": lambda: key_violations(with_written(TABLE_ORDER)),
+            "type_violations": lambda: written_type_violations(warehouse.read_many(TABLE_ORDER, build_id, notes=True)),
+        }
+    )
     if BUILD_DONE not in done:
         warehouse.mark(BUILD_DONE, build_id)
 

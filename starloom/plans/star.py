@@ -132,6 +132,12 @@ class Star:
         }[table_name]()
         return load(keep_source_text(raw, table_name))
 
+    def table_with_source_text(self, table_name: str) -> DataFrame:
+        """``with_source_text`` without the rows that a dimension leaves out."""
+        loaded = self.with_source_text(table_name)
+        key = {"dim_users": "user_uuid", "dim_date_times": "date_uuid"}.get(table_name)
+        return loaded.where(F.col(key).isNotNull()) if key else loaded
+
     # -- the star build ----------------------------------------------------------------
 
     @cached_property

@@ -5,6 +5,9 @@ record naming that folder is appended to the log. A reader always resolves the l
 committed version, so a stopped job never leaves a partial table visible, a re-run
 never writes a row twice, and a resumed build can skip the tables it already committed.
 Old version folders are left in place for the operator to expire.
+
+Columns whose name begins with an underscore are notes of the job that wrote a table;
+readers don't see them unless they ask for ``notes``.
 """
 
 from __future__ import annotations
@@ -163,7 +166,12 @@ class Warehouse:
         folder = f"{self.root}/{table_name}"
         return self.spark.read.option("basePath", folder).parquet(*[p["path"] for p in parts])
 
-    def read_many(self, table_names, build_id: str | None = None) -> dict[str, DataFrame]:
+    def read_version(self, path: str, notes: bool = False) -> DataFrame:
+        """One written version, committed or not."""
+        table = self.spark.read.parquet(path)
+        return table if notes else table.drop(*[c for c in table.columns if c.startswith("_")])
+
+    def read_many(self, table_names, build_id: str | None = None, notes: bool = False) -> dict[str, DataFrame]:
         """The latest committed versions of several tables, resolved with one log read."""
         commits = self.committed(build_id)
         out = {}
@@ -171,5 +179,5 @@ class Warehouse:
             info = commits.get(name)
             if info is None or info["path"] is None:
                 raise KeyError(f"no committed version of {name} under {self.root}")
-            out[name] = self.spark.read.parquet(info["path"])
+            out[name] = self.read_version(info["path"], notes)
         return out

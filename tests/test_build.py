@@ -97,3 +97,17 @@ def test_build_from_other_readers_equals_the_build_from_snapshots(spark, data_ro
     build_star(spark, Star.from_dir(spark, source), whole)
     for name in WRITTEN:
         assert table_rows(given, name) == table_rows(whole, name), name
+
+
+def test_fail_mode_stops_on_unreadable_text_and_report_mode_lists_it(spark, data_root, scratch):
+    frames = {name: read_source(spark, f"{data_root}/sf0.001", name) for name in SCHEMAS}
+    broken = F.when(F.col("index") % 50 == 0, F.lit("1999-02-30")).otherwise(F.col("join_date"))
+    frames["user_records"] = frames["user_records"].withColumn("join_date", broken)
+    star = Star(spark, Sources(spark, **frames))
+    reported = Warehouse(spark, f"{scratch}/report")
+    build_star(spark, star, reported)
+    listed = reported.read("type_violations").where("column_name = 'join_date' and value = '1999-02-30'").first()
+    assert listed.table_name == "dim_users" and listed.problem == "not_date" and listed.rows > 0
+    assert not [c for c in reported.read("dim_users").columns if c.startswith("_")]
+    with pytest.raises(Exception, match="fails its warehouse type"):
+        build_star(spark, star, Warehouse(spark, f"{scratch}/fail"), mode="fail")
