@@ -15,10 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?[a-zA-Z](?:[^>\"']++|\"[^\"]*\"|'[^']*')*+>|[^<]+|<", re.S)
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|</?[a-zA-Z](?:[^>\"']++|\"[^\"]*\"|'[^']*'){0,400}+>|[^<]+|<", re.S)
 TAG = re.compile(r"</?([a-zA-Z][^\s/>]*)")
 ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
-UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+#: Deeper elements become siblings, as in browsers; a table has at most so many columns.
+MOST_OPEN, MOST_COLUMNS = 512, 1000
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noframes iframe xmp".split())
@@ -60,12 +63,25 @@ class Block:
     spaced: bool
 
 
+@dataclass
+class Cell:
+    """Text of a table cell and the columns and rows that it covers."""
+
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
 @dataclass
 class Element:
+    """An open element; ``veiled`` ones take up room without being seen."""
+
     tag: str
     hidden: bool = False
+    veiled: bool = False
     drawn: bool = False
     number: int = 1
+    spans: tuple[int, int] = (1, 1)
     parts: list = field(default_factory=list)
     rows: list = field(default_factory=list)
 
@@ -88,22 +104,55 @@ def _flow(parts: list) -> str:
     return "".join(b.text + gap for b, gap in zip(shown, [*gaps, ""]))
 
 
-def _aligned(rows: list[list[str]]) -> str:
+def _placed(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, number of columns and lines of the cells in each row.
+
+    A cell that reaches down from a row above keeps its columns there, without text.
+    """
+    taken: dict[int, int] = {}  # column: rows that a cell above still covers
+    placed = []
+    for row in rows:
+        at, cells, below = 0, [], {column: left - 1 for column, left in taken.items() if left > 1}
+        for cell in row:
+            while at in taken:
+                cells.append((at, 1, [""]))
+                at += 1
+            wide = 1
+            while wide < min(cell.columns, MOST_COLUMNS - at) and at + wide not in taken:
+                wide += 1
+            cells.append((at, wide, cell.text.split("\n")))
+            if cell.rows > 1:
+                below |= dict.fromkeys(range(at, at + wide), cell.rows - 1)
+            at += wide
+        placed.append(cells)
+        taken = below
+    return placed
+
+
+def _aligned(rows: list[list[Cell]]) -> str:
     """Cells of a table as columns of equal width; further lines of a cell stand below its first."""
-    widths: list[int] = []
-    split = [[cell.split("\n") for cell in row] for row in rows]
-    for row in split:
-        widths += [0] * (len(row) - len(widths))
-        for column, lines in enumerate(row):
-            widths[column] = max(widths[column], *map(len, lines))
+    placed = _placed(rows)
+    widths = [0] * max((at + wide for row in placed for at, wide, _ in row), default=0)
+    for single in (True, False):  # a cell over several columns only widens the last, if it must
+        for at, wide, lines in (cell for row in placed for cell in row if (cell[1] == 1) == single):
+            spare = sum(widths[at : at + wide - 1]) + 3 * (wide - 1)
+            widths[at + wide - 1] = max(widths[at + wide - 1], max(map(len, lines)) - spare)
     lines = []
-    for row in split:
-        for at in range(max(map(len, row), default=0)):
-            cells = [(cell[at] if at < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
+    for row in placed:
+        for number in range(max((len(text) for _, _, text in row), default=0)):
+            cells = [
+                (text[number] if number < len(text) else "").ljust(sum(widths[at : at + wide]) + 3 * (wide - 1))
+                for at, wide, text in row
+            ]
             lines.append(" | ".join(cells).rstrip())
     return "\n".join(lines)
 
 
+def _count(text: str | None, most: int) -> int:
+    """A whole number from 1 to ``most`` in an attribute, else 1."""
+    return min(max(int(text), 1), most) if text and re.fullmatch(r"[0-9]{1,9}", text) else 1
+
+
 class Page:
     """Open elements of a page, the innermost last."""
 
@@ -118,25 +167,32 @@ class Page:
         if tag in BLOCK and tag not in CLOSED_BY:
             closes, shields = {"p"}, {"td", "th", "li", "table", "button", "object"}
         self.close(closes, shields)
-        hidden = "hidden" in given or tag in HIDDEN or bool(UNSEEN.search(given.get("style", "")))
+        style = given.get("style", "")
+        hidden = "hidden" in given or tag in HIDDEN or bool(NOT_DISPLAYED.search(style))
+        visibility = VISIBILITY.search(style)
+        veiled = visibility[1].lower() != "visible" if visibility else self.open[-1].veiled
         drawn = tag in DRAWN or self.open[-1].drawn and tag != "foreignobject"
         hidden = hidden or self.open[-1].hidden or drawn and tag in UNDRAWN
         if tag == "br":
             self.text(BREAK)
         elif tag == "hr":
-            self.open[-1].parts.append(Block("---", True))
-        elif tag == "img" and not hidden:
+            self.open[-1].parts.append(Block("" if veiled else "---", True))
+        elif tag == "img" and not hidden and not veiled:
             self.text(unescape(given.get("alt", "")))
         elif tag not in VOID:
             first = given.get("start", "1")
-            self.open.append(Element(tag, hidden, drawn, int(first) if re.fullmatch(r"[0-9]{1,9}", first) else 1))
+            first = int(first) if re.fullmatch(r"[0-9]{1,9}", first) else 1
+            spans = _count(given.get("colspan"), MOST_COLUMNS), _count(given.get("rowspan"), 65534)
+            if len(self.open) >= MOST_OPEN:
+                self.close_last()
+            self.open.append(Element(tag, hidden, veiled, drawn, first, spans))
             if drawn and attributes.endswith("/"):
                 self.close_last()
 
     def text(self, text: str) -> None:
         if self.open[-1].tag == "head" and text.strip(BLANK):
             self.close_last()
-        if not self.open[-1].hidden:
+        if not self.open[-1].hidden and not self.open[-1].veiled:
             self.open[-1].parts.append(text)
 
     def close(self, tags: set[str], shields: set[str]) -> None:
@@ -166,7 +222,7 @@ class Page:
         if own.hidden:
             return
         if own.tag in CELLS and any(e.tag == "table" for e in self.open):
-            parent.rows.append(_flow(own.parts))
+            parent.rows.append(Cell(_flow(own.parts), *own.spans))
             return
         if own.tag == "tr" and own.rows:
             parent.rows.append(own.rows)

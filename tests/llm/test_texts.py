@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -96,6 +97,13 @@ def test_copies_of_a_text_are_learned_from_once(spark, monkeypatch):
         ("<head>\n<meta charset=utf-8><style>p {}</style>\nText<p>more", "Text\n\nmore"),
         ("<head><noscript><img alt=x></noscript><link rel=x></head><body>a", "a"),
         ("so <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds", "so x=1 holds"),
+        (
+            "<table><tr><th rowspan=2>Name<th colspan=2>Size in cm<tr><td>w<td>h<tr><td>box<td>10<td>200</table>",
+            "Name | Size in cm\n     | w  | h\nbox  | 10 | 200",
+        ),
+        ("<table><tr><td>a<td>b<tr><td colspan=2>a long cell<tr><td colspan=x>c<td rowspan=0>d</table>", "a | b\na long cell\nc | d"),
+        ("<div style='visibility:hidden'>a<b style='visibility: visible'>b</b>c<hr></div>d", "b\nd"),
+        ("<div style='display:none'><b style='visibility:visible'>b</b></div>d", "d"),
         ("<svg><title/><defs/><desc>d</desc><text>Jan</text><path d='M0'/><text>Feb</text></svg><p>b", "Jan Feb\n\nb"),
     ],
 )
@@ -103,6 +111,15 @@ def test_page_layout(html, text):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "page", ["<i>" * 30_000 + "<p>x" * 30_000, '<a "' * 100_000, "<table><tr>" + "<td colspan=1000 rowspan=9>x" * 20_000, "<b>\n" * 30_000]
+)
+def test_odd_pages_take_seconds(page):
+    start = time.process_time()
+    assert visible_text(page).count("x") == page.count("x")
+    assert time.process_time() - start < 20
+
+
 def test_rates_meet_the_targets(spark):
     good = [(n, " ".join(f"word{n}x{k}" for k in range(50 + n % 7))) for n in range(200)]
     poor = [(1000 + n, "same %% " * (40 + n % 5)) for n in range(200)]
