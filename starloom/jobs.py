@@ -90,6 +90,12 @@ def store_fetch_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return stores.store_fetch_failures(Sources(spark, source_dir).store_fetches)
 
 
+def store_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Add the store fetch log to the history of store records and return all versions."""
+    warehouse = Warehouse(spark, state_dir(spark, "store_history", source_dir))
+    return stores.update_store_history(Sources(spark, source_dir).store_fetches, warehouse)
+
+
 def store_api_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fetch every store from a recorded API, past throttling and errors; stores that never
     answered have NULL fields. The result is written once, so no call is repeated later."""

@@ -8,7 +8,7 @@ list stores that were never fetched successfully, and quarantine unusable respon
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -108,6 +108,52 @@ def upsert_store_records(log: DataFrame, warehouse) -> DataFrame:
     return log.sparkSession.read.parquet(written["path"])
 
 
+STORE_HISTORY = "store_history"
+
+
+def extend_store_history(history: DataFrame | None, log: DataFrame) -> DataFrame:
+    """Versions of each store's record with the time each was valid, new responses added.
+
+    A usable response starts a version if any record field differs from the response before
+    it. ``history`` is what an earlier call returned; responses up to the last one that it
+    has seen of a store are left out, so the same log can come again. The notes
+    ``_request_id`` and ``_seen`` keep the order of responses at the same time and the last
+    one seen.
+    """
+    record = F.from_json("body", STORE_RECORD)
+    record = F.struct(*[record.getField(c).alias(c) for c in RECORD_FIELDS]).alias("record")
+    at = F.struct("fetched_at", "request_id")
+    rows = usable_detail_responses(log).select("store_number", "fetched_at", "request_id", record, at.alias("_seen"))
+    if history is not None:
+        last = history.groupBy("store_number").agg(F.max("_seen").alias("_last"))
+        rows = rows.join(last, "store_number", "left").where(F.col("_last").isNull() | (at > F.col("_last"))).drop("_last")
+        known = F.struct(*RECORD_FIELDS).alias("record")
+        rows = rows.union(history.select("store_number", "valid_from", "_request_id", known, "_seen"))
+    store = Window.partitionBy("store_number")
+    in_order = store.orderBy("fetched_at", "request_id")
+    changed = ~F.col("record").eqNullSafe(F.lag("record").over(in_order))
+    rows = rows.withColumns({"_changed": changed, "_seen": F.max("_seen").over(store)}).where("_changed")
+    return rows.select(
+        "store_number",
+        F.row_number().over(in_order).alias("version"),
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(in_order).alias("valid_to"),
+        "record.*",
+        F.col("request_id").alias("_request_id"),
+        "_seen",
+    )
+
+
+def update_store_history(log: DataFrame, warehouse) -> DataFrame:
+    """Add the responses of ``log`` to the written history and return its new version."""
+    try:
+        history = warehouse.read_many([STORE_HISTORY], notes=True)[STORE_HISTORY]
+    except KeyError:
+        history = None
+    written = warehouse.write(STORE_HISTORY, extend_store_history(history, log), build_id="history", count_rows=False)
+    return warehouse.read_version(written["path"])
+
+
 def store_count_response(log: DataFrame) -> DataFrame:
     """One row (or none): ``number_stores`` of the latest status-200 count response."""
     counts = log.where((F.col("path") == COUNT_PATH) & (F.col("status") == 200)).select(

@@ -53,6 +53,29 @@ def test_upsert_into_current_table_in_batches(spark, data_root, scratch):
     assert row_multiset(stores.upsert_store_records(log, wh).collect()) == whole
 
 
+def test_history_keeps_every_version_in_any_number_of_steps(spark, scratch):
+    from starloom.sources.warehouse import Warehouse
+
+    def reply(number, second, staff, store=7, status=200, more=""):
+        body = f'{{"staff_numbers": {staff}, "index": 1{more}}}'
+        return number, f"/store_details/{store}", store, status, f"2026-01-01 00:00:{second:02}", body
+
+    rows = [
+        reply(1, 1, '"1"'), reply(2, 2, '"1"', more=', "note": 2'), reply(4, 3, '"2"'), reply(3, 3, '"1"'),
+        reply(5, 4, '"9"', status=500), reply(6, 5, '"2"'), reply(7, 6, "null"), reply(8, 7, '"1"'), reply(9, 1, '"5"', store=8),
+    ]
+    log = spark.createDataFrame(rows, "request_id long, path string, store_number int, status int, fetched_at string, body string")
+    log = log.withColumn("fetched_at", F.to_timestamp_ntz("fetched_at"))
+    want = [(7, 1, 1, 3, "1"), (7, 2, 3, 6, "2"), (7, 3, 6, 7, None), (7, 4, 7, None, "1"), (8, 1, 1, None, "5")]
+    for name, steps in {"once": [9], "twice": [9, 9], "steps": [2, 3, 5, 6, 9]}.items():
+        warehouse = Warehouse(spark, f"{scratch}/{name}")
+        for step in steps:
+            found = stores.update_store_history(log.where(F.col("request_id") <= step), warehouse)
+        got = found.orderBy("store_number", "version").collect()
+        assert [(r.store_number, r.version, r.valid_from.second, r.valid_to and r.valid_to.second, r.staff_numbers) for r in got] == want
+        assert not [c for c in found.columns if c.startswith("_")]
+
+
 def test_only_a_single_json_object_is_a_record(spark):
     good = ['{"a": 1}', ' {"a": [1, 2]} ', '\n{}\t', '{"a": "}] x"}', '{"a": null, "b": {"c": -1.5e3}}']
     bad = [
