@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.integrity import find_orphans, null_orphan_keys
-from starloom.plans import arrivals, audits, baskets, build, customers, loads, periods, reports, stores
+from starloom.plans import arrivals, audits, baskets, build, customers, demand, loads, periods, reports, stores, unique_keys
 from starloom.plans.deliveries import DeliveredStar
 from starloom.plans.star import Star
 from starloom.plans.star import drop_orphan_orders as _drop_orphans
@@ -375,6 +375,13 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.customer_retention(_star(spark, source_dir))
 
 
+def product_demand_forecast(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:
+    """Units each product is expected to sell in each month of ``year``, and those it sold."""
+    warehouse = Warehouse(spark, state_dir(spark, "demand", source_dir))
+    stored = warehouse.write("monthly_units", demand.monthly_units(_star(spark, source_dir)), uuid.uuid4().hex, count_rows=False)
+    return demand.demand_forecast(warehouse.read_version(stored["path"]), year)
+
+
 # -- star build --------------------------------------------------------------------------------
 
 
@@ -392,6 +399,13 @@ def restart_star_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return build.build_star(spark, _star(spark, source_dir), _warehouse(spark, source_dir), resume=True)
 
 
+def unique_key_star(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the star, then write it with one row per dimension key."""
+    warehouse = Warehouse(spark, state_dir(spark, "unique-keys", source_dir))
+    build.build_star(spark, _star(spark, source_dir), warehouse)
+    return unique_keys.make_keys_unique(warehouse)
+
+
 def refresh_star_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     """Start a star without sale times, deliver them, and report what each delivery added."""
     star = _star(spark, source_dir)
