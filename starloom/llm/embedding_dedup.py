@@ -21,6 +21,7 @@ from starloom.llm.tables import connected_components, on_spread_key, staged
 CELL_WIDTH = 2.0
 MEAN_BUCKET = 256
 LARGEST_BUCKET = 8192
+ROWS_PER_SHARD = 8192
 ROWS_AT_ONCE = 512
 _GRID = 1 << 15
 
@@ -167,7 +168,9 @@ def embedding_duplicates(
     )
     # A cell of two parts compares across them only; each part's own pairs have a cell too.
     crossed = split.join(distinct, "id").withColumn("size", F.size("vector"))
-    shards = 4 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The number of shards follows the rows, so that what a task holds doesn't.
+    repeated = crowded.agg(F.sum(F.col("count") * (parts - 1))).first()[0] or 0
+    shards = math.ceil((dealt.count() + repeated) / ROWS_PER_SHARD) + 1
     found = (
         crossed.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(shards)))
         .groupBy("shard")
