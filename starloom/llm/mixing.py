@@ -1,13 +1,14 @@
 """Mix documents to target domain weights with soft domain membership.
 
-A Gaussian naive Bayes classifier, learned from a table of labelled documents, gives each
-document a probability for every domain. Document rates are then fitted by projected
+A naive Bayes classifier, learned from a table of labelled documents, gives each document a
+probability for every domain by its style and by the words that tell the domains apart. Document rates are then fitted by projected
 gradient descent so that the expected tokens of each domain meet its target. All steps
 are DataFrame expressions; each descent step sums one number per domain over the corpus.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from operator import add
 
@@ -18,6 +19,7 @@ from starloom.llm.tables import staged
 
 LEAST_VARIANCE = 1e-4
 BLOCK_WORDS = 200
+WORD_BUCKETS = 4096
 
 
 def _distinct_share(words: Column) -> Column:
@@ -38,40 +40,92 @@ def _distinct_share(words: Column) -> Column:
         total = F.aggregate(distinct, F.lit(0), lambda total, n: total + n)
         return total / (F.size(starts) * F.least(F.greatest(size, F.lit(1)), F.lit(BLOCK_WORDS)))
 
-    # As the element of an array, the words are split once and not again for each block.
-    return F.transform(F.array(words), share)[0]
+    return share(words)
 
 
-def text_traits(text: Column) -> dict[str, Column]:
-    """Number of words, and shares between 0 and 1 that tell kinds of text apart."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    words = F.split(F.trim(F.translate(text, "\n\t", "  ")), " +")
-    n_words = F.when(F.trim(text) == "", 0).otherwise(F.size(words))
+def word_hashes(text: Column) -> Column:
+    """Words of a text as numbers; a text without a word gives one number."""
+    words = F.split(F.trim(F.translate(F.coalesce(text.cast("string"), F.lit("")), "\n\t", "  ")), " +")
+    return F.transform(words, lambda word: F.xxhash64(word))
+
+
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(WORD_BUCKETS - 1).cast("int")
+
+
+def word_evidence(rows: DataFrame, known: DataFrame, max_documents: int) -> list[str]:
+    """How much likelier each bucket of words is in a domain than in the first domain.
+
+    One text per further domain, in the order of their names: logarithms joined by commas.
+    They are learned from at most ``max_documents`` labelled documents, chosen by a hash of
+    their ids; only the ids move, not the texts.
+    """
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
+    words = rows.join(F.broadcast(chosen), "doc_id").select("domain", F.explode(word_hashes(F.col("text"))).alias("word"))
+    counts: dict[str, dict[int, int]] = {}
+    for row in words.groupBy("domain", _bucket(F.col("word")).alias("bucket")).count().collect():
+        counts.setdefault(row["domain"], {})[row["bucket"]] = row["count"]
+    total = sum(sum(c.values()) for c in counts.values())
+    pooled = [(sum(c.get(b, 0) for c in counts.values()) + 1) / (total + WORD_BUCKETS) for b in range(WORD_BUCKETS)]
+
+    def chance(domain: str) -> list[float]:
+        seen = counts[domain]
+        size = sum(seen.values()) + WORD_BUCKETS
+        return [(seen.get(b, 0) + WORD_BUCKETS * p) / size for b, p in enumerate(pooled)]
+
+    first, *others = [chance(domain) for domain in sorted(counts)] or [[]]
+    return [",".join(f"{math.log(p / q):.3f}" for p, q in zip(other, first)) for other in others]
+
+
+def text_traits(rows: DataFrame, kept: list[str], evidence: list[str]) -> DataFrame:
+    """The ``kept`` columns, the number of words as ``tokens``, and numbers that tell kinds of
+    text apart: three of style and, for each text of ``evidence``, its mean over all words."""
+
+    def measured(words: Column) -> Column:
+        def mean(logs: str) -> Column:
+            table = F.split(F.lit(logs), ",").cast("array<double>")
+            return F.aggregate(words, F.lit(0.0), lambda total, word: total + F.get(table, _bucket(word))) / F.size(words)
+
+        means = [mean(logs).alias(f"words_{k}") for k, logs in enumerate(evidence)]
+        return F.struct(F.size(words).alias("n"), _distinct_share(words).alias("distinct_words"), *means)
+
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     plain = F.length(F.translate(text, "%$#&*@{}[]<>|\\/=_~^0123456789", ""))
-    return {
-        "tokens": n_words.cast("long"),
-        "distinct_words": _distinct_share(words),
-        "symbols": F.sqrt(1 - plain / F.greatest(F.length(text), F.lit(1))),
-        "word_length": F.least(F.length(text) / F.greatest(n_words, F.lit(1)) / 20, F.lit(1.0)),
-    }
+    # As the element of an array, the words are split and hashed once and not for each trait.
+    found = rows.select(
+        *kept,
+        F.length(text).alias("length"),
+        (F.trim(text) == "").alias("empty"),
+        F.sqrt(1 - plain / F.greatest(F.length(text), F.lit(1))).alias("symbols"),
+        F.transform(F.array(word_hashes(text)), measured)[0].alias("words"),
+    )
+    n_words = F.when(F.col("empty"), 0).otherwise(F.col("words.n"))
+    return found.select(
+        *kept,
+        n_words.cast("long").alias("tokens"),
+        "words.distinct_words",
+        "symbols",
+        F.least(F.col("length") / F.greatest(n_words, F.lit(1)) / 20, F.lit(1.0)).alias("word_length"),
+        *[f"words.words_{k}" for k in range(len(evidence))],
+    )
 
 
-TRAITS = ("distinct_words", "symbols", "word_length")
+STYLE = ("distinct_words", "symbols", "word_length")
 
 
 def _posteriors(traits: DataFrame, kept: list[str], labelled: DataFrame) -> tuple[DataFrame, list]:
     """The ``kept`` columns and a probability ``p0``, ``p1``, ... for each learned domain."""
-    moments = [f(t).alias(f"{f.__name__}_{t}") for t in TRAITS for f in (F.avg, F.var_pop)]
-    known = labelled.where("doc_id is not null and domain is not null").dropDuplicates(["doc_id"])
+    names = [t for t in traits.columns if t in STYLE or t.startswith("words_")]
+    moments = [f(t).alias(f"{f.__name__}_{t}") for t in names for f in (F.avg, F.var_pop)]
     domains = (
-        traits.join(known, "doc_id").groupBy("domain").agg(F.count("*").alias("n"), *moments).orderBy("domain")
+        traits.join(labelled, "doc_id").groupBy("domain").agg(F.count("*").alias("n"), *moments).orderBy("domain")
     ).collect()
     scores = [
         reduce(
             add,
             (
                 -F.pow(F.col(t) - row[f"avg_{t}"], 2) / (2 * var) - 0.5 * F.log(F.lit(var))
-                for t in TRAITS
+                for t in names
                 for var in [row[f"var_pop_{t}"] + LEAST_VARIANCE]
             ),
             F.log(F.lit(float(row["n"]))),
@@ -105,14 +159,18 @@ def document_rates(
     id_col: str = "doc_id",
     text_col: str = "text",
     key_col: str | None = None,
+    max_documents: int = 5_000,
 ) -> DataFrame:
     """How often to repeat each document so that domains meet their share of the tokens.
 
     ``labelled`` has ``doc_id`` and ``domain`` for some documents. ``targets`` gives the
     wanted share of each domain (scaled to sum to 1; a domain left out gets none) of as
     many tokens as there are now. Returns a row for every input row: ``doc_id``,
-    ``tokens`` (words), ``domains`` (probability by domain), ``rate`` and ``copies``, the
-    rate rounded up or down at random, with the rate as its mean. If ids are missing or
+    ``tokens`` (words), ``domains`` (probability by domain), ``rate``, ``copies``, the
+    rate rounded up or down at random, with the rate as its mean, and ``reached``, the
+    expected tokens of each domain at these rates as a share of all tokens now, the same on
+    every row: it shows by how much a target was missed. Word frequencies are learned from
+    at most ``max_documents`` labelled documents, all else from every one. If ids are missing or
     repeat, ``key_col`` names a column that tells rows apart; it is returned as well.
 
     A null text counts as empty, and an empty text has no effect on the fit. Without a
@@ -121,11 +179,16 @@ def document_rates(
     """
     key = [key_col] if key_col else []
     rows = docs.select(*key, F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    drawn = F.coalesce("doc_id", F.xxhash64("text")).alias("drawn")
-    traits = staged(rows.select(*key, "doc_id", drawn, *[c.alias(n) for n, c in text_traits(F.col("text")).items()]), "traits")
-    soft, domains = _posteriors(traits, [*key, "doc_id", "drawn", "tokens"], labelled.select(F.col("doc_id").cast("long"), F.col("domain").cast("string")))
+    drawn = F.coalesce("doc_id", F.xxhash64("text"))
+    known = labelled.select(F.col("doc_id").cast("long"), F.col("domain").cast("string"))
+    known = known.where("doc_id is not null and domain is not null").dropDuplicates(["doc_id"])
+    evidence = word_evidence(rows, known, max_documents)
+    kept = [*key, "doc_id", "drawn"]
+    traits = staged(text_traits(rows.withColumn("drawn", drawn), kept, evidence), "traits")
+    soft, domains = _posteriors(traits, [*kept, "tokens"], known)
     wanted = [max(0.0, float(targets.get(d, 0.0))) for d in domains]
     steps: list[list[float]] = []
+    reached: list[Column] = []
     if sum(wanted) > 0:
         soft = staged(soft, "posteriors")
         wanted = [w / sum(wanted) for w in wanted]
@@ -138,6 +201,8 @@ def document_rates(
                 break
             steps.append([e / s for e, s in zip(error, share)])
             now = _domain_tokens(soft, steps, len(domains))
+        reached = [F.lit(v) for d, n in zip(domains, now) for v in (d, n / total if total else 0.0)]
+    nothing = F.expr("cast(map() as map<string, double>)")
     chance = F.pmod(F.xxhash64("drawn", F.lit(seed)), F.lit(2**32)) / 2**32
     members = [part for k, d in enumerate(domains) for part in (F.lit(d), F.col(f"p{k}"))]
     rated = soft.select(
@@ -145,8 +210,9 @@ def document_rates(
         "doc_id",
         "drawn",
         "tokens",
-        (F.create_map(*members) if members else F.expr("cast(map() as map<string, double>)")).alias("domains"),
+        (F.create_map(*members) if members else nothing).alias("domains"),
         _rate(steps).alias("rate"),
+        (F.create_map(*reached) if reached else nothing).alias("reached"),
     )
     return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int")).drop("drawn")
 

@@ -148,6 +148,20 @@ def test_long_prose_is_as_good_as_short_prose(spark):
     assert found.tokens == 30_050 and found.domains["good"] > 0.99
 
 
+def test_topics_of_equal_style_are_told_apart(spark):
+    pick = random.Random(5)
+    topics = {t: [f"{t}{n:03}" for n in range(300)] for t in ("sea", "sky", "ice")}
+    common = [f"all{n:03}" for n in range(300)]
+    rows = [(n, " ".join(pick.choices(topics[t] + common, k=150)), t) for n, t in enumerate(sorted(topics) * 80)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    rates = document_rates(docs, docs.where("doc_id < 120").select("doc_id", "domain"), {"sea": 2, "sky": 1, "ice": 1})
+    found = rates.join(docs.select("doc_id", "domain"), "doc_id").where("doc_id >= 120").collect()
+    assert len(found) == 120 and sum(r.domains[r.domain] > 0.5 for r in found) >= 118
+    assert found[0].reached == pytest.approx({"sea": 0.5, "sky": 0.25, "ice": 0.25}, abs=0.001)
+    missed = document_rates(docs, docs.where("doc_id < 120").select("doc_id", "domain"), {"sea": 1}, max_steps=0).first()
+    assert missed.reached["sea"] == pytest.approx(1 / 3, abs=0.02)
+
+
 def test_pieces_hold_the_tokenizers_ids(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
