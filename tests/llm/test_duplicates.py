@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,46 @@ def test_similar_lines(spark):
     assert found == want
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.75, 0.8, 1.0])
+def test_similar_lines_match_brute_force(spark, similarity):
+    pick = random.Random(8)
+    lines = [pick.sample(range(60), pick.randint(1, 24)) for _ in range(40)]
+    for _ in range(160):  # made-up edits of earlier lines
+        line = [w for w in pick.choice(lines) if pick.random() > 0.07]
+        lines.append(line + pick.sample(range(60, 90), pick.randint(0, 2)) or [1])
+    pick.shuffle(lines)
+    sets = [frozenset(line) for line in lines]
+
+    def linked(a, b):
+        return len(a & b) >= similarity * len(a | b) - 1e-9
+
+    texts = [" ".join(f"w{w}" for w in line) for line in lines]
+    rows = [(n, "\n".join(texts[4 * n : 4 * n + 4])) for n in range(50)]
+    found = {r.doc_id: r for r in similar_lines(spark.createDataFrame(rows, "doc_id long, text string"), similarity).collect()}
+    for n, _ in rows:
+        places = range(4 * n, 4 * n + 4)
+        kept = [texts[p] for p in places if not any(linked(sets[p], s) for s in sets[:p])]
+        assert found[n].kept_text == "\n".join(kept)
+        assert found[n].n_links == sum(linked(sets[p], s) for p in places for s in set(sets) - {sets[p]})
+
+
+def test_similar_lines_leave_no_shuffle_files_of_earlier_steps(spark):
+    def shuffled():
+        disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        files = disk.getAllFiles()
+        return {name for name in (files.apply(i).getName() for i in range(files.size())) if name.startswith("shuffle_")}
+
+    docs = spark.createDataFrame([(n, prose(n // 2, 30)) for n in range(40)], "doc_id long, text string")
+    before = shuffled()
+    result = similar_lines(docs)
+    for _ in range(50):
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert result.where("n_removed = 1").count() == 20
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 90)] + [(7, 7)]
