@@ -4,6 +4,7 @@ import hashlib
 import random
 import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,10 +12,11 @@ import xxhash
 
 from starloom.llm.embedding_dedup import embedding_duplicates
 from starloom.llm.exact_dedup import chunk_ends, exact_duplicates
-from starloom.llm.line_dedup import similar_lines
+from starloom.llm.line_dedup import PARTS, similar_lines
 from starloom.llm.simhash import BKTrees, fingerprint, simhash_duplicates
 from starloom.llm.suffix_dedup import SuffixIndex, remove_repeats
 from starloom.llm.tables import connected_components
+from starloom.sources.warehouse import state_root
 
 DOCS = "doc_id long, text string, chunks string, row int"
 
@@ -213,6 +215,19 @@ def test_similar_lines_leave_no_shuffle_files_of_earlier_steps(spark):
     assert result.where("n_removed = 1").count() == 20
 
 
+def test_similar_lines_store_no_row_for_each_link(spark):
+    def stored():
+        return set(Path(state_root(spark), "starloom/llm").glob("line-links-*"))
+
+    line = prose(5, 40)
+    docs = spark.createDataFrame([(n, f"{line} edit{n}") for n in range(30)], "doc_id long, text string")
+    before = stored()
+    assert {r.n_links for r in similar_lines(docs).collect()} == {29}
+    links = spark.read.parquet(*map(str, stored() - before))
+    assert links.groupBy("set").count().count() == 30
+    assert links.count() <= 30 * PARTS
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 90)] + [(7, 7)]
